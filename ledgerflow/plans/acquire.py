@@ -53,7 +53,7 @@ def pick_xml_url(spark: SparkSession, root: str) -> DataFrame:
 
 
 PICK_XML_URL_SQL = f"""
-SELECT hit_id, list_filter(documents, d -> d.mime_type = 'application/xml')[1].url AS url FROM {DISTINCT_HITS}
+SELECT hit_id, list_filter(documents, lambda d: d.mime_type = 'application/xml')[1].url AS url FROM {DISTINCT_HITS}
 """
 
 
@@ -99,7 +99,7 @@ def acquire_filings(spark: SparkSession, root: str) -> DataFrame:
 
 ACQUIRE_FILINGS_SQL = f"""
 WITH h AS (SELECT {leading_day('published_at')} AS published_day, period.start_date || cvr_number AS filing_key,
-                  list_filter(documents, d -> d.mime_type = 'application/xml')[1].url AS url
+                  list_filter(documents, lambda d: d.mime_type = 'application/xml')[1].url AS url
            FROM publications WHERE period.start_date || cvr_number IS NOT NULL),
 m AS (SELECT published_day, filing_key, min(url) AS url FROM h GROUP BY ALL)
 SELECT m.* FROM m WHERE NOT EXISTS (SELECT 1 FROM {_STORED} s

@@ -218,7 +218,7 @@ _LENS = ", ".join(f"coalesce(length(regexp_replace({c}, '[\\r\\n]', '', 'g')), 0
 SIZE_AUDIT_SQL = f"""
 WITH r AS (SELECT file, [{_LENS}] AS lens FROM {DISTINCT_FACT_ROWS})
 SELECT file, count(*) + 1 AS rows, max(list_max(lens))::INT AS max_cell,
-       sum(len(list_filter(lens, x -> x >= 100000)))::BIGINT AS large_cells,
+       sum(len(list_filter(lens, lambda x: x >= 100000)))::BIGINT AS large_cells,
        count(*) + 1 > 1000000 AS too_many_rows
 FROM r GROUP BY file
 """

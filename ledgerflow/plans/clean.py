@@ -109,7 +109,7 @@ def fold_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return fx.fold_dimensions_rows(_facts(spark, root))
 
 
-FOLD_DIMENSIONS_SQL = _per_row_sql("list_filter([dimensions, overflow], x -> x IS NOT NULL)", "dims")
+FOLD_DIMENSIONS_SQL = _per_row_sql("list_filter([dimensions, overflow], lambda x: x IS NOT NULL)", "dims")
 
 
 def split_dimensions(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 GZIP_MAGIC = b"\x1f\x8b"
 
@@ -40,12 +41,12 @@ def _text(path: str | None, content: bytes | None, by_magic: bool) -> str | None
     return data.decode("utf-8", errors="replace")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _text_by_extension(path: pd.Series, content: pd.Series) -> pd.Series:
     return pd.Series([_text(p, c, False) for p, c in zip(path, content)], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _text_by_magic(path: pd.Series, content: pd.Series) -> pd.Series:
     return pd.Series([_text(p, c, True) for p, c in zip(path, content)], dtype=object)
 
