@@ -29,27 +29,30 @@ from ledgerflow.functions.parse import classify_value
 from ledgerflow.tables import FACT_ROW_KEY
 
 
-def distinct_rows(fact_rows: DataFrame) -> DataFrame:
-    """One row per (file, line); rows sharing a key are copies of one line."""
-    return fact_rows.dropDuplicates(FACT_ROW_KEY)
+def distinct_rows(fact_rows: DataFrame, *cols) -> DataFrame:
+    """One row per (file, line), projected to ``cols`` (default: all columns).
+
+    Rows sharing a key are copies of one line (a file picked up twice), so
+    a plain distinct over the projection equals deduplication by key. It
+    plans as a hash aggregate on the projected columns only, where a
+    keep-first deduplication would sort whole rows.
+    """
+    if not cols:
+        return fact_rows.distinct()
+    return fact_rows.select(*FACT_ROW_KEY, *cols).distinct()
 
 
 def filter_valid_ids(fact_rows: DataFrame) -> DataFrame:
     """Rows whose company number is numeric, projected to what the account pivot needs."""
-    return (
-        distinct_rows(fact_rows)
-        .select(
-            "file",
-            "line",
-            "name",
-            parse_entity_id("entity_identifier").alias("entity_id"),
-            "value",
-            "unit_ref",
-            "start",
-            "end_instant",
-        )
-        .where(F.col("entity_id").isNotNull())
-    )
+    return distinct_rows(
+        fact_rows,
+        "name",
+        parse_entity_id("entity_identifier").alias("entity_id"),
+        "value",
+        "unit_ref",
+        "start",
+        "end_instant",
+    ).where(F.col("entity_id").isNotNull())
 
 
 def valid_fact_values(fact_rows: DataFrame, distinct: bool = True) -> DataFrame:
@@ -58,31 +61,26 @@ def valid_fact_values(fact_rows: DataFrame, distinct: bool = True) -> DataFrame:
     ``distinct=False`` skips the reduction to one row per (file, line), which
     is safe for order- and repeat-insensitive aggregates such as max.
     """
-    rows = distinct_rows(fact_rows) if distinct else fact_rows
-    return (
-        rows.select(
-            "file",
-            "line",
-            "name",
-            parse_entity_id("entity_identifier").alias("entity_id"),
-            drop_whitespace_runs("value").alias("value"),
-            "unit_ref",
-            "start",
-            "end_instant",
-        )
-        .where(F.col("entity_id").isNotNull())
-    )
+    cols = [
+        "name",
+        parse_entity_id("entity_identifier").alias("entity_id"),
+        drop_whitespace_runs("value").alias("value"),
+        "unit_ref",
+        "start",
+        "end_instant",
+    ]
+    rows = distinct_rows(fact_rows, *cols) if distinct else fact_rows.select(*FACT_ROW_KEY, *cols)
+    return rows.where(F.col("entity_id").isNotNull())
 
 
 def lookup_facts(fact_rows: DataFrame, name: str, entity: str) -> DataFrame:
     """All rows one company reported for one concept, matched exactly."""
-    return distinct_rows(
-        fact_rows.where((F.col("name") == name) & (F.col("entity_identifier") == entity))
-    ).select("file", "line", "start", "end_instant", "unit_ref", "value")
+    matched = fact_rows.where((F.col("name") == name) & (F.col("entity_identifier") == entity))
+    return distinct_rows(matched, "start", "end_instant", "unit_ref", "value")
 
 
 def _per_row(fact_rows: DataFrame, *cols) -> DataFrame:
-    return distinct_rows(fact_rows).select("file", "line", *cols)
+    return distinct_rows(fact_rows, *cols)
 
 
 def strip_newlines_rows(fact_rows: DataFrame) -> DataFrame:
@@ -138,7 +136,7 @@ def split_dimensions_rows(fact_rows: DataFrame) -> DataFrame:
 
 
 def classify_value_rows(fact_rows: DataFrame) -> DataFrame:
-    return _per_row(fact_rows, classify_value("value").alias("c")).select(
+    return _per_row(fact_rows, "value").select("file", "line", classify_value("value").alias("c")).select(
         "file", "line", "c.value_type", "c.as_date", "c.as_boolean",
         F.col("c.as_number").alias("as_number"), "c.as_text",
     )
@@ -194,9 +192,8 @@ def normalize_facts(fact_rows: DataFrame, encode: bool = True) -> DataFrame:
     """
     enc = encode_char_refs if encode else (lambda c: F.col(c) if isinstance(c, str) else c)
     value = strip_markup(enc("value"))
-    return distinct_rows(fact_rows).select(
-        "file",
-        "line",
+    return distinct_rows(
+        fact_rows,
         enc("name").alias("name"),
         enc("dec").alias("decimals"),
         enc("prec").alias("precision"),

@@ -234,8 +234,10 @@ def current_fact_files(fact_rows: DataFrame) -> DataFrame:
 def upsert_current_facts(fact_rows: DataFrame) -> DataFrame:
     """Rows of the current version of every filing only, one per (file, line)."""
     current = current_fact_files(fact_rows)
-    rows = fact_rows.dropDuplicates(["file", "line"]).join(current, "file")
-    return rows.select(
+    rows = fact_rows.select(
+        "file", "line", "name", "context_ref", "unit_ref", "start", "end_instant", "value"
+    ).distinct()
+    return rows.join(current, "file").select(
         "filing_key", "file", "line", "name", "context_ref", "unit_ref", "start", "end_instant", "value"
     )
 

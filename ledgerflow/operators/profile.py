@@ -117,10 +117,9 @@ def size_audit(fact_rows: DataFrame, cell_limit: int = 100_000, row_limit: int =
 
     Lengths are measured after line breaks are removed, null counting as 0.
     """
-    rows = distinct_rows(fact_rows)
     lengths = F.array(*[safe_length(strip_newlines(c)) for c in FACT_TEXT_COLUMNS])
-    per_row = rows.select(
-        "file",
+    per_row = distinct_rows(
+        fact_rows,
         F.array_max(lengths).alias("longest"),
         F.size(F.filter(lengths, lambda n: n >= cell_limit)).alias("large"),
     )
@@ -142,7 +141,7 @@ def nest_accounts(fact_rows: DataFrame) -> DataFrame:
     """
     fact = F.struct("line", "name", "context_ref", "unit_ref", "start", "end_instant", "value")
     return (
-        distinct_rows(fact_rows)
+        distinct_rows(fact_rows, "name", "context_ref", "unit_ref", "start", "end_instant", "value")
         .groupBy("file")
         .agg(F.count(F.lit(1)).cast("int").alias("n_facts"), F.sort_array(F.collect_list(fact)).alias("facts"))
     )

@@ -20,7 +20,7 @@ AMOUNT = "decimal(38,6)"
 
 def validate_units(fact_rows: DataFrame, unit_rules: DataFrame) -> DataFrame:
     """Rows whose concept has unit rules and whose unit is not among them."""
-    rows = distinct_rows(fact_rows).select("file", "line", "name", strip_unit_prefix("unit_ref").alias("unit"))
+    rows = distinct_rows(fact_rows, "name", strip_unit_prefix("unit_ref").alias("unit"))
     ruled = unit_rules.select("name").distinct()
     allowed = unit_rules.select("name", "unit").distinct()
     return rows.join(ruled, "name", "left_semi").join(allowed, ["name", "unit"], "left_anti").select(
@@ -54,9 +54,11 @@ def validate_calculations(fact_rows: DataFrame, calc_rules: DataFrame) -> DataFr
     than one distinct value in a group is skipped. Both sides are rounded
     half away from zero to the total's stated decimals before comparing.
     """
-    rows = distinct_rows(fact_rows).where(
-        _dims_empty(F.col("dimensions")) & F.col("value").rlike(_PLAIN_NUMBER)
-    ).select(*GROUP_KEY, "name", "dec", F.col("value").cast(AMOUNT).alias("amount"))
+    usable = fact_rows.where(_dims_empty(F.col("dimensions")) & F.col("value").rlike(_PLAIN_NUMBER))
+    rows = distinct_rows(
+        usable, "context_ref", "unit_ref", "start", "end_instant", "name", "dec",
+        F.col("value").try_cast(AMOUNT).alias("amount"),
+    )
     facts = (
         rows.groupBy(*GROUP_KEY, "name")
         .agg(

@@ -196,7 +196,7 @@ def scan_account_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_summary(spark: SparkSession, root: str) -> DataFrame:
-    rows = fx.distinct_rows(_facts(spark, root))
+    rows = fx.distinct_rows(_facts(spark, root), "name", "unit_ref")
     return prof.group_summary(rows, ["name", "unit_ref"], ["count", "count_distinct"])
 
 

@@ -32,9 +32,22 @@ FACT_CSV_FIELDS = [
 FACT_TEXT_COLUMNS = [c for c, _ in FACT_CSV_FIELDS] + ["overflow"]
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the Parquet table ``name`` stored under ``root``.
+
+    A table stored as one large row group scans in a single task, so all the
+    per-row work before the first shuffle would run on one core. With
+    ``spread``, a scan that yields fewer partitions than the session's
+    parallelism is redistributed round-robin; a table spread over many
+    files, as at scale, is left exactly as scanned. Filters and column
+    pruning still reach the Parquet reader below the redistribution.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:
