@@ -80,6 +80,9 @@ def convert_filings_job(spark: SparkSession, filing_docs: DataFrame, output_file
         docs = filing_docs.join(pending, "doc_id", "left_semi").unionByName(
             filing_docs.where(F.col("content").isNull())
         )
+        done = _recorded_documents(spark, status_path)
+        if done is not None:
+            docs = docs.join(done, "doc_id", "left_anti")
     shredded = xbrl.shred_documents(docs).checkpoint()
     facts = xbrl.converted_facts(shredded)
     facts.write.mode("overwrite" if rebuild else "append").parquet(facts_path)
@@ -88,6 +91,14 @@ def convert_filings_job(spark: SparkSession, filing_docs: DataFrame, output_file
     return status
 
 
+def _recorded_documents(spark: SparkSession, status_path: str) -> DataFrame | None:
+    """Documents that already have a status row, or None before the first run."""
+    try:
+        return spark.read.parquet(status_path).select("doc_id").distinct()
+    except Exception:
+        return None
+
+
 def detect_taxonomy(spark: SparkSession, root: str) -> DataFrame:
     return tax.detect_taxonomy(_texts(_docs(spark, root)))
 

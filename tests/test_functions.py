@@ -8,7 +8,6 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerflow import functions as fn
 
@@ -203,4 +202,3 @@ def test_no_python_in_column_functions(spark):
         fn.split_dimensions("s"), fn.strip_markup("s"),
     )._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
