@@ -171,6 +171,11 @@ def type_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Every account cell typed by its concept's inferred type.
+
+    The per-concept types (one row per concept) are broadcast into the cells
+    by the planner, so the cells are never shuffled for the lookup.
+    """
     accounts = pivot_accounts(spark, root)
     return inf.apply_schema(accounts, inf.type_accounts(accounts))
 

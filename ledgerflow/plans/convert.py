@@ -16,7 +16,7 @@ from ledgerflow.operators import xbrl
 from ledgerflow.plans.sql import output_name
 from ledgerflow.sources import files as io
 from ledgerflow.sources.documents import document_text
-from ledgerflow.tables import read_table, scratch_path
+from ledgerflow.tables import materialize, read_table, scratch_path
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def convert_filings_job(spark: SparkSession, filing_docs: DataFrame, output_file
     A full rebuild converts every stored document and overwrites the facts
     table; otherwise only documents without an output are converted and the
     rows are appended. A bad document becomes a status row and never stops
-    the run. The parse is checkpointed so both sinks read one parse.
+    the run. The parse is written once to the checkpoint folder so both sinks read one parse.
     """
     if rebuild:
         docs = filing_docs
@@ -83,7 +83,7 @@ def convert_filings_job(spark: SparkSession, filing_docs: DataFrame, output_file
         done = _recorded_documents(spark, status_path)
         if done is not None:
             docs = docs.join(done, "doc_id", "left_anti")
-    shredded = xbrl.shred_documents(docs).checkpoint()
+    shredded = materialize(xbrl.shred_documents(docs), "parsed-filings")
     facts = xbrl.converted_facts(shredded)
     facts.write.mode("overwrite" if rebuild else "append").parquet(facts_path)
     status = xbrl.filing_status(shredded).withColumn("recorded_at", F.current_timestamp())
@@ -120,9 +120,10 @@ def relink_job(spark: SparkSession, filing_docs: DataFrame, catalogue: DataFrame
     the documents whose version the catalogue does not know.
     """
     texts = _texts(filing_docs)
-    relinked = tax.relink_taxonomy(texts, catalogue, root, keep_text=True).join(
-        texts.select("doc_id", "path"), "doc_id"
-    ).checkpoint()
+    relinked = materialize(
+        tax.relink_taxonomy(texts, catalogue, root, keep_text=True).join(texts.select("doc_id", "path"), "doc_id"),
+        "relinked-filings",
+    )
     relinked.select("doc_id", "path", "published_day", "text").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("published_day").parquet(documents_path)
     io.write_taxonomy_list(relinked.where(F.col("version").isNotNull()), lists_path)

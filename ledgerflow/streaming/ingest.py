@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import day_from_text
 from ledgerflow.operators import xbrl
+from ledgerflow.tables import materialize
 
 FILING_DOCS_SCHEMA = (
     "doc_id bigint, path string, published_day date, filing_key string, url string, "
@@ -71,8 +72,8 @@ def run_incremental_ingest(spark: SparkSession, source: str, facts_path: str, st
     """Shred every newly arrived stored document once and append its facts and status.
 
     Every version of a filing is appended; ``current_facts`` picks the
-    newest on read. Each micro-batch parses its documents once (checkpointed
-    to the shared folder) and feeds both sinks from that parse.
+    newest on read. Each micro-batch parses its documents once (written to
+    the shared checkpoint folder) and feeds both sinks from that parse.
     """
     reader = spark.readStream.schema(FILING_DOCS_SCHEMA)
     if files_per_trigger:
@@ -80,7 +81,7 @@ def run_incremental_ingest(spark: SparkSession, source: str, facts_path: str, st
     docs = reader.parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        shredded = xbrl.shred_documents(batch).checkpoint()
+        shredded = materialize(xbrl.shred_documents(batch), f"ingest-batch-{batch_id}")
         meta = batch.select("doc_id", "filing_key", "published_day", "path")
         facts = xbrl.converted_facts(shredded).join(meta, "doc_id")
         facts.write.mode("overwrite").parquet(f"{facts_path}/batch={batch_id}")

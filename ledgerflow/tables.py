@@ -77,3 +77,15 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    Cuts the lineage so several sinks share one computation (a document
+    parse, say) and a lost executor re-reads the table instead of
+    recomputing it. Unlike an RDD checkpoint, the plan runs only once.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
