@@ -32,6 +32,7 @@ DISTINCT_HITS = "(SELECT DISTINCT ON (hit_id) * FROM publications)"
 
 
 def day_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """Publication day of each hit, read from its timestamp text."""
     hits = ing.publication_hits(_pubs(spark, root))
     return hits.select("hit_id", fn.day_from_text("published_at").alias("day"))
 
@@ -40,6 +41,7 @@ DAY_FROM_TEXT_SQL = f"SELECT hit_id, {leading_day('published_at')} AS day FROM {
 
 
 def filing_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Filing key of each hit: period start followed by company number."""
     hits = ing.publication_hits(_pubs(spark, root))
     return hits.select("hit_id", ing.filing_key(F.col("period.start_date"), F.col("cvr_number")).alias("filing_key"))
 
@@ -48,6 +50,7 @@ FILING_KEYS_SQL = f"SELECT hit_id, period.start_date || cvr_number AS filing_key
 
 
 def pick_xml_url(spark: SparkSession, root: str) -> DataFrame:
+    """Address of each hit's first XML attachment."""
     hits = ing.publication_hits(_pubs(spark, root))
     return hits.select("hit_id", ing.pick_xml_url("documents").alias("url"))
 
@@ -58,6 +61,7 @@ SELECT hit_id, list_filter(documents, lambda d: d.mime_type = 'application/xml')
 
 
 def filter_published_range(spark: SparkSession, root: str) -> DataFrame:
+    """Hits published in 2015, one row per hit."""
     return ing.filter_published_range(_pubs(spark, root), lo=date(2015, 1, 1), hi=date(2016, 1, 1))
 
 
@@ -68,6 +72,7 @@ WHERE {leading_day('published_at')} >= DATE '2015-01-01' AND {leading_day('publi
 
 
 def day_slices(spark: SparkSession, root: str) -> DataFrame:
+    """One-day request windows over the publication span."""
     return ing.day_slices(_pubs(spark, root))
 
 
@@ -84,6 +89,7 @@ _STORED = "(SELECT published_day, filing_key FROM filing_docs WHERE content IS N
 
 
 def new_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Announced (day, filing) pairs not yet stored under that day."""
     return ing.new_filings(_pubs(spark, root), _docs(spark, root))
 
 
@@ -94,6 +100,7 @@ WHERE NOT EXISTS (SELECT 1 FROM {_STORED} s WHERE s.published_day = p.published_
 
 
 def acquire_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Download manifest: one url per announced pair not yet stored that day."""
     return ing.acquire_filings(_pubs(spark, root), _docs(spark, root))
 
 
@@ -130,6 +137,7 @@ def acquire_job(spark: SparkSession, publications: DataFrame, store_path: str,
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per publication day: announced, pending, collected and failed filings."""
     return ing.daily_counts(_pubs(spark, root), _docs(spark, root))
 
 
@@ -150,6 +158,7 @@ FROM p FULL OUTER JOIN d ON p.published_day = d.published_day
 
 
 def route_files(spark: SparkSession, root: str) -> DataFrame:
+    """Kind of each converted output file: taxonomy list or facts."""
     return ing.route_files(read_table(spark, root, "output_files"))
 
 
@@ -160,6 +169,7 @@ FROM output_files
 
 
 def fact_file_name(spark: SparkSession, root: str) -> DataFrame:
+    """Fact file name derived from each listed filing path."""
     lists = read_table(spark, root, "taxonomy_lists")
     return lists.select("file").distinct().select("file", fn.fact_file_name("file").alias("csv_name"))
 
@@ -168,6 +178,7 @@ FACT_FILE_NAME_SQL = f"SELECT DISTINCT file, {sq.fact_file_name('file')} AS csv_
 
 
 def lookup_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed taxonomy version with its local folder and whether it is known."""
     return tax.lookup_taxonomy(read_table(spark, root, "taxonomy_lists"), read_table(spark, root, "taxonomy_catalogue"))
 
 
@@ -181,6 +192,7 @@ FROM {_LIST_ROWS} l LEFT JOIN taxonomy_catalogue c ON c.taxonomy = l.taxonomy
 
 
 def files_with_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """Fact files matched to the taxonomy-list rows that name them."""
     return tax.files_with_taxonomy(read_table(spark, root, "fact_rows"), read_table(spark, root, "taxonomy_lists"))
 
 
@@ -192,6 +204,7 @@ SELECT f.file, l.list_file, l.line, l.taxonomy FROM {_FACT_FILES} f JOIN {_LIST_
 
 
 def taxonomy_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Matched fact-file and list rows per taxonomy version."""
     return tax.taxonomy_counts(files_with_taxonomy(spark, root))
 
 
@@ -199,6 +212,7 @@ TAXONOMY_COUNTS_SQL = f"SELECT taxonomy, count(*) AS joined_rows FROM ({FILES_WI
 
 
 def top_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent taxonomy version among matched fact files."""
     return tax.top_taxonomy(taxonomy_counts(spark, root))
 
 
@@ -208,6 +222,7 @@ SELECT * FROM ({TAXONOMY_COUNTS_SQL}) WHERE taxonomy IS NOT NULL ORDER BY joined
 
 
 def select_dominant_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """Fact files whose filing used the most frequent taxonomy version."""
     files, _ = tax.select_dominant_taxonomy(
         read_table(spark, root, "fact_rows"), read_table(spark, root, "taxonomy_lists")
     )

@@ -41,6 +41,7 @@ def write_wide_accounts(spark: SparkSession, root: str, path: str) -> dict[str,
 
 
 def pivot_accounts_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent cleaned value per company and concept, ties to the greatest."""
     return acc.pivot_accounts_mode(_facts(spark, root))
 
 
@@ -54,6 +55,7 @@ FROM r WHERE rk = 1
 
 
 def pivot_accounts_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Largest cleaned value per company, period end and concept, keeping comparatives apart."""
     return acc.pivot_accounts_by_period(_facts(spark, root))
 
 
@@ -64,6 +66,7 @@ FROM {VALID_FACTS} WHERE {strict_date('end_instant')} IS NOT NULL GROUP BY ALL
 
 
 def distinct_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Unique facts over company, concept, cleaned value, unit and period."""
     return acc.distinct_facts(_facts(spark, root))
 
 
@@ -73,6 +76,7 @@ SELECT DISTINCT name, entity_id, value, unit_ref, start, end_instant FROM {VALID
 
 
 def count_fact_occurrences(spark: SparkSession, root: str) -> DataFrame:
+    """Lines reporting each company, concept, cleaned value, unit and period."""
     return acc.count_fact_occurrences(_facts(spark, root))
 
 
@@ -83,6 +87,7 @@ FROM {VALID_FACTS} GROUP BY ALL
 
 
 def filter_valid_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines with a numeric company number, projected for the pivot."""
     return fx.filter_valid_ids(_facts(spark, root))
 
 
@@ -93,6 +98,7 @@ FROM {DISTINCT_FACT_ROWS} WHERE {ENTITY_ID} IS NOT NULL
 
 
 def pivot_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Company-by-concept presence matrix as long rows of 1 and 0."""
     return acc.pivot_presence(_facts(spark, root))
 
 
@@ -105,6 +111,7 @@ FROM e CROSS JOIN n LEFT JOIN v ON v.entity_id = e.entity_id AND v.name = n.name
 
 
 def preview_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """All account cells of the ten smallest company numbers."""
     return acc.preview_accounts(pivot_accounts(spark, root), n=10)
 
 
@@ -128,6 +135,7 @@ b AS (SELECT name, companies::DOUBLE / total AS mean,
 
 
 def feature_means(spark: SparkSession, root: str) -> DataFrame:
+    """Share of companies reporting each concept."""
     return prof.feature_means(_facts(spark, root))
 
 
@@ -135,6 +143,7 @@ FEATURE_MEANS_SQL = _COVERAGE + "SELECT name, mean FROM b"
 
 
 def coverage_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Each concept's coverage and its band of width 0.2."""
     return prof.coverage_bands(_facts(spark, root))
 
 
@@ -142,6 +151,7 @@ COVERAGE_BANDS_SQL = _COVERAGE + "SELECT name, mean, band, band = (SELECT min(ba
 
 
 def coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Number of concepts per coverage band."""
     return prof.coverage_report(prof.coverage_bands(_facts(spark, root)))
 
 
@@ -151,22 +161,27 @@ COVERAGE_REPORT_SQL = _COVERAGE + (
 
 
 def approx_concept_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based companies and share per concept, for very large inputs."""
     return prof.approx_concept_coverage(_facts(spark, root))
 
 
 def clean_label(spark: SparkSession, root: str) -> DataFrame:
+    """Plain chart label for each concept's generated mean column."""
     return prof.clean_labels(_facts(spark, root))
 
 
 def column_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of values held by each concept's account cells."""
     return inf.column_type_profile(pivot_accounts(spark, root))
 
 
 def infer_schema(spark: SparkSession, root: str) -> DataFrame:
+    """One target column type per concept."""
     return inf.infer_schema(column_type_profile(spark, root))
 
 
 def type_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of values and target type per concept of the account table."""
     return inf.type_accounts(pivot_accounts(spark, root))
 
 
@@ -181,6 +196,7 @@ def apply_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_typed_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Concepts whose target type is not text, with their positions."""
     return inf.select_typed_columns(type_accounts(spark, root))
 
 
@@ -201,6 +217,7 @@ def scan_account_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and distinct counts of concept and unit per (concept, unit) group."""
     rows = fx.distinct_rows(_facts(spark, root), "name", "unit_ref")
     return prof.group_summary(rows, ["name", "unit_ref"], ["count", "count_distinct"])
 
@@ -213,6 +230,7 @@ FROM {DISTINCT_FACT_ROWS} GROUP BY name, unit_ref
 
 
 def size_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, longest cell and oversized cells per fact file."""
     return prof.size_audit(_facts(spark, root))
 
 
@@ -230,10 +248,12 @@ FROM r GROUP BY file
 
 
 def nest_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """One record per fact file holding its facts in line order."""
     return prof.nest_accounts(_facts(spark, root))
 
 
 def lookup_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Every line one company reported for one concept."""
     return fx.lookup_facts(_facts(spark, root), name="fsa:Revenue", entity="99999990")
 
 
@@ -244,6 +264,7 @@ WHERE name = 'fsa:Revenue' AND entity_identifier = '99999990'
 
 
 def top_distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    """The ten greatest distinct fact values, ranked."""
     return fx.top_distinct_values(_facts(spark, root), "value", 10)
 
 
@@ -254,6 +275,7 @@ FROM (SELECT DISTINCT value FROM fact_rows WHERE value IS NOT NULL ORDER BY valu
 
 
 def non_numeric_residue(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct leading non-digit fragments of fact values."""
     return fx.non_numeric_residue(_facts(spark, root), "value")
 
 

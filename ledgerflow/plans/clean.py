@@ -27,6 +27,7 @@ def _per_row_sql(expr: str, alias: str) -> str:
 
 
 def strip_newlines(spark: SparkSession, root: str) -> DataFrame:
+    """Fact values without CR and LF."""
     return fx.strip_newlines_rows(_facts(spark, root))
 
 
@@ -34,6 +35,7 @@ STRIP_NEWLINES_SQL = _per_row_sql("regexp_replace(value, '[\\r\\n]', '', 'g')",
 
 
 def drop_whitespace_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Fact values with space-ending whitespace runs deleted, as the pivot compares them."""
     return fx.drop_whitespace_runs_rows(_facts(spark, root))
 
 
@@ -41,6 +43,7 @@ DROP_WHITESPACE_RUNS_SQL = _per_row_sql("regexp_replace(value, '[ \\t\\n\\x0B\\f
 
 
 def strip_markup(spark: SparkSession, root: str) -> DataFrame:
+    """Fact values without tabs and single-line tags."""
     return fx.strip_markup_rows(_facts(spark, root))
 
 
@@ -48,14 +51,17 @@ STRIP_MARKUP_SQL = _per_row_sql("regexp_replace(value, '<[^>\\n]*>|\\t', '', 'g'
 
 
 def encode_char_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Fact values with non-ASCII characters as decimal character references."""
     return fx.encode_char_refs_rows(_facts(spark, root))
 
 
 def decode_char_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Fact values with decimal character references decoded in one pass."""
     return fx.decode_char_refs_rows(_facts(spark, root))
 
 
 def replace_many(spark: SparkSession, root: str) -> DataFrame:
+    """Fact values with escaped markup undone by ordered literal replacements."""
     return fx.replace_many_rows(_facts(spark, root), HTML_ESCAPES)
 
 
@@ -65,6 +71,7 @@ REPLACE_MANY_SQL = _per_row_sql(
 
 
 def safe_length(spark: SparkSession, root: str) -> DataFrame:
+    """Length of each fact value in code points, 0 when missing."""
     return fx.safe_length_rows(_facts(spark, root))
 
 
@@ -72,6 +79,7 @@ SAFE_LENGTH_SQL = _per_row_sql("coalesce(length(value), 0)::INT", "length")
 
 
 def strip_unit_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Units without their namespace prefixes."""
     return fx.strip_unit_prefix_rows(_facts(spark, root))
 
 
@@ -79,6 +87,7 @@ STRIP_UNIT_PREFIX_SQL = _per_row_sql("regexp_replace(unit_ref, '[A-Za-z0-9_]+:',
 
 
 def parse_entity_id(spark: SparkSession, root: str) -> DataFrame:
+    """Each company number text with its parsed integer."""
     return fx.parse_entity_ids(_facts(spark, root))
 
 
@@ -88,6 +97,7 @@ SELECT DISTINCT entity_identifier, {ENTITY_ID} AS entity_id FROM fact_rows WHERE
 
 
 def parse_date(spark: SparkSession, root: str) -> DataFrame:
+    """Period bounds parsed strictly as ISO dates."""
     return fx.parse_date_rows(_facts(spark, root))
 
 
@@ -98,14 +108,17 @@ PARSE_DATE_SQL = (
 
 
 def parse_locale_number(spark: SparkSession, root: str) -> DataFrame:
+    """Fact values read as Danish-formatted numbers."""
     return fx.parse_locale_number_rows(_facts(spark, root), "danish")
 
 
 def classify_value(spark: SparkSession, root: str) -> DataFrame:
+    """Kind and typed form of each fact value."""
     return fx.classify_value_rows(_facts(spark, root))
 
 
 def fold_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension text with the spare trailing cell folded in."""
     return fx.fold_dimensions_rows(_facts(spark, root))
 
 
@@ -113,6 +126,7 @@ FOLD_DIMENSIONS_SQL = _per_row_sql("list_filter([dimensions, overflow], lambda x
 
 
 def split_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension list text split into axis and member names."""
     return fx.split_dimensions_rows(_facts(spark, root))
 
 
@@ -124,10 +138,12 @@ SPLIT_DIMENSIONS_SQL = _per_row_sql(
 
 
 def normalize_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fact lines: encoded text, parsed ids, dates, units and dimensions."""
     return fx.normalize_facts(_facts(spark, root))
 
 
 def clean_fact_files(spark: SparkSession, root: str) -> DataFrame:
+    """The typed fact table, with line breaks removed first."""
     return fx.clean_fact_files(_facts(spark, root))
 
 
@@ -149,6 +165,7 @@ def clean_fact_files_job(spark: SparkSession, fact_csv_root: str, facts_path: st
 
 
 def validate_units(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines whose unit the unit rules do not allow for their concept."""
     return val.validate_units(_facts(spark, root), read_table(spark, root, "unit_rules"))
 
 
@@ -162,6 +179,7 @@ WHERE name IN (SELECT name FROM unit_rules)
 
 
 def validate_calculations(spark: SparkSession, root: str) -> DataFrame:
+    """Totals that differ from the weighted sum of their reported parts."""
     return val.validate_calculations(_facts(spark, root), read_table(spark, root, "calc_rules"))
 
 
@@ -171,6 +189,7 @@ def union_batches_of(spark: SparkSession, batch_paths: list[str]) -> DataFrame:
 
 
 def upsert_current_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines of the current version of every filing only."""
     return ing.upsert_current_facts(_facts(spark, root))
 
 

@@ -34,26 +34,32 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def extract_facts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per fact element of every readable stored filing."""
     return xbrl.extract_facts(_shredded(spark, root))
 
 
 def extract_contexts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per context of every readable stored filing."""
     return xbrl.extract_contexts(_shredded(spark, root))
 
 
 def extract_units(spark: SparkSession, root: str) -> DataFrame:
+    """One row per unit of every readable stored filing, with its first measure."""
     return xbrl.extract_units(_shredded(spark, root))
 
 
 def resolve_units(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact's unit id replaced by its filing's measure."""
     return xbrl.resolve_units(_shredded(spark, root))
 
 
 def resolve_contexts(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact's context id replaced by its filing's company, period and dimensions."""
     return xbrl.resolve_contexts(_shredded(spark, root))
 
 
 def filing_status(spark: SparkSession, root: str) -> DataFrame:
+    """One outcome per stored filing: ok, unresolved, unreadable or not found."""
     return xbrl.filing_status(xbrl.shred_documents(_docs(spark, root)))
 
 
@@ -100,14 +106,17 @@ def _recorded_documents(spark: SparkSession, status_path: str) -> DataFrame | No
 
 
 def detect_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """Every taxonomy schema link of each stored filing with its version."""
     return tax.detect_taxonomy(_texts(_docs(spark, root)))
 
 
 def rewrite_schema_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Stored filings with links to known taxonomy versions pointed at local copies."""
     return tax.rewrite_schema_refs(_texts(_docs(spark, root)), read_table(spark, root, "taxonomy_catalogue"))
 
 
 def relink_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """First taxonomy link of each stored filing, its version and local target."""
     return tax.relink_taxonomy(_texts(_docs(spark, root)), read_table(spark, root, "taxonomy_catalogue"))
 
 
@@ -149,6 +158,7 @@ def write_filings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_filing(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored version of every filing and how many versions exist."""
     return ing.latest_filing(_docs(spark, root))
 
 
@@ -161,6 +171,7 @@ SELECT filing_key, doc_id, published_day, versions FROM r WHERE rk = 1
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stored filings with the name their fact file will get."""
     return ing.list_files(_docs(spark, root))
 
 
@@ -170,6 +181,7 @@ SELECT published_day, path, {output_name('path')} AS output_name FROM filing_doc
 
 
 def pending_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored filings whose fact file does not exist yet."""
     return ing.pending_conversions(_docs(spark, root), read_table(spark, root, "output_files"))
 
 
@@ -182,6 +194,7 @@ SELECT * FROM d WHERE '/converted/' || CAST(published_day AS VARCHAR) || '/' ||
 
 
 def reconcile_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Label of each stored filing by the state of its converted output."""
     return ing.reconcile_outputs(_docs(spark, root), read_table(spark, root, "output_files"))
 
 
