@@ -73,13 +73,14 @@ def catalogue_map(catalogue: DataFrame, limit: int = CATALOGUE_MAP_LIMIT) -> Col
     return F.create_map(*[F.lit(x) for kv in sorted(pairs.items()) for x in kv])
 
 
-def rewrite_schema_refs(texts: DataFrame, catalogue: DataFrame, root: str = "") -> DataFrame:
+def rewrite_schema_refs(texts: DataFrame, catalogue: DataFrame, root: str = "",
+                        map_limit: int = CATALOGUE_MAP_LIMIT) -> DataFrame:
     """Each document's links to known versions pointed at the local copies.
 
     Only the attribute values of known links change; every other character
     stays. Result columns: doc_id, text, changed.
     """
-    folders = catalogue_map(catalogue)
+    folders = catalogue_map(catalogue, map_limit)
     if folders is None:
         return _rewrite_by_join(texts, catalogue, root)
     attrs = F.array_distinct(link_attributes(F.col("text")))
@@ -121,7 +122,8 @@ def _rewrite_by_join(texts: DataFrame, catalogue: DataFrame, root: str) -> DataF
     return joined.select("doc_id", rewritten.alias("text"), (F.size(swap_list) > 0).alias("changed"))
 
 
-def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep_text: bool = False) -> DataFrame:
+def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep_text: bool = False,
+                    map_limit: int = CATALOGUE_MAP_LIMIT) -> DataFrame:
     """The first schema link of each document, its version and its local target.
 
     ``texts`` has doc_id, published_day and text. Unknown versions keep a null
@@ -141,7 +143,7 @@ def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep
     if keep_text:
         cols.append("text")
     with_link = texts.select(*cols)
-    folders = catalogue_map(catalogue)
+    folders = catalogue_map(catalogue, map_limit)
     if folders is not None:
         folder = F.try_element_at(folders, F.col("version"))
         looked_up = with_link.withColumn("folder", F.when(F.col("version").isNotNull(), folder))

@@ -44,8 +44,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            scanned = df.rdd.getNumPartitions()
+        except Exception:
+            return df
+        if scanned < cores:
             df = df.repartition(cores)
     return df
 

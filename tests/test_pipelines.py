@@ -137,3 +137,32 @@ def test_clean_fact_files_job(spark, tmp_path):
     assert facts["fsa:Note"]["value"] == "Gr&#248;ndrift"
     assert facts["fsa:Note"]["entity_id"] == 10000001 and facts["fsa:Note"]["dimensions"] == ["a:X"]
     assert facts["fsa:Big"]["unit"] == "DKK" and facts["fsa:Note"]["line"] == 2
+
+
+def test_wide_account_csv_unique_sorted_columns(spark, tmp_path):
+    from ledgerflow.plans import analyse
+
+    rows = [
+        ("/c/2016-01-01/a.xml.csv", 2, "a:X", "10000001", "1,5"),
+        ("/c/2016-01-01/a.xml.csv", 3, "a:x", "10000001", "x;y"),
+        ("/c/2016-01-01/a.xml.csv", 4, "b:D", "10000001", "2015-12-31"),
+        ("/c/2016-01-01/b.xml.csv", 2, "a:X", "10000002", "2"),
+        ("/c/2016-01-01/b.xml.csv", 3, "b:D", "10000002", "not a date"),
+    ]
+    df = spark.createDataFrame(rows, "file string, line bigint, name string, entity_identifier string, value string")
+    for extra in ["dec", "prec", "lang", "unit_ref", "context_ref", "start", "end_instant", "dimensions", "overflow"]:
+        df = df.withColumn(extra, df["value"].substr(0, 0).cast("string"))
+    tables = tmp_path / "tables"
+    df.write.parquet(str(tables / "fact_rows.parquet"))
+    wide_path = str(tmp_path / "wide")
+    columns = analyse.write_wide_accounts(spark, str(tables), wide_path)
+    assert list(columns) == ["a:X", "a:x_2", "b:D"]
+    back = io.read_account_csv(spark, wide_path)
+    assert back.columns == ["id", "a:X", "a:x_2", "b:D"]
+    cells = {r["id"]: r for r in back.collect()}
+    assert cells["10000001"]["a:x_2"] == "x;y" and cells["10000002"]["a:x_2"] is None
+    typed_path = str(tmp_path / "typed")
+    analyse.write_typed_accounts(spark, str(tables), typed_path)
+    typed = {r["id"]: r for r in io.read_account_csv(spark, typed_path).collect()}
+    assert typed["10000001"]["a:X"] == "1.500000" and typed["10000002"]["a:X"] == "2.000000"
+    assert typed["10000001"]["b:D"] == "2015-12-31"

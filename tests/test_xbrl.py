@@ -151,3 +151,21 @@ def test_schema_links_and_relinking(spark):
     assert relinked[1]["text"] == rewritten[1]["text"]
     assert not relinked[3]["known"] and relinked[3]["version"] == "20990101" and relinked[3]["local_href"] is None
     assert relinked[4]["href"] is None and not relinked[4]["known"]
+
+
+def test_catalogue_join_path_matches_map_path(spark, data_dir):
+    import os
+
+    from ledgerflow.plans.convert import _docs, _texts
+    from ledgerflow.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.01")
+    texts = _texts(_docs(spark, root))
+    catalogue = read_table(spark, root, "taxonomy_catalogue")
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(tax.rewrite_schema_refs(texts, catalogue, "/t")) == rows(tax.rewrite_schema_refs(texts, catalogue, "/t", map_limit=0))
+    assert rows(tax.relink_taxonomy(texts, catalogue, "/t", keep_text=True)) == rows(
+        tax.relink_taxonomy(texts, catalogue, "/t", keep_text=True, map_limit=0))
