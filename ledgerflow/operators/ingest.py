@@ -132,7 +132,8 @@ def stored_versions(filing_docs: DataFrame) -> DataFrame:
 def latest_filing(filing_docs: DataFrame) -> DataFrame:
     """The current stored version of each filing: latest day, ties to the greatest path.
 
-    A max over (day, path, doc_id) structs is one partially aggregated
+    Versions that share day and path go to the greatest doc_id, so the
+    choice is a total order and never depends on row order. A max over (day, path, doc_id) structs is one partially aggregated
     group-by, so no window has to sort every version of a filing.
     """
     newest = F.max(F.struct("published_day", "path", "doc_id")).alias("newest")
