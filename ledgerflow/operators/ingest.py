@@ -18,9 +18,15 @@ from ledgerflow.functions import base_name, day_from_path, day_from_text, output
 XML_MIME = "application/xml"
 
 
-def publication_hits(publications: DataFrame) -> DataFrame:
-    """One row per hit; rows sharing a hit_id are copies from a day fetched twice."""
-    return publications.dropDuplicates(["hit_id"])
+def publication_hits(publications: DataFrame, *cols) -> DataFrame:
+    """One row per hit, projected to hit_id and ``cols`` (default: all columns).
+
+    Rows sharing a hit_id are copies from a day fetched twice, so a distinct
+    over the projection deduplicates them as a hash aggregate.
+    """
+    if not cols:
+        return publications.distinct()
+    return publications.select("hit_id", *cols).distinct()
 
 
 def pick_xml_url(documents) -> "F.Column":
@@ -50,9 +56,7 @@ def filter_published_range(
     publications: DataFrame, lo: date | None = None, hi: date | None = None, size: int | None = None
 ) -> DataFrame:
     """Distinct hits with lo <= published_day < hi; optionally the first ``size`` by day and id."""
-    hits = publication_hits(publications).select(
-        "hit_id", day_from_text("published_at").alias("published_day"), "cvr_number"
-    )
+    hits = publication_hits(publications, day_from_text("published_at").alias("published_day"), "cvr_number")
     if lo is not None:
         hits = hits.where(F.col("published_day") >= F.lit(lo))
     if hi is not None:

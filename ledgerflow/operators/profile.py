@@ -9,34 +9,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import clean_label, safe_length, strip_newlines
-from ledgerflow.operators.facts import distinct_rows, filter_valid_ids
+from ledgerflow.functions import clean_label, parse_entity_id, safe_length, strip_newlines
+from ledgerflow.operators.facts import distinct_rows
 from ledgerflow.tables import FACT_TEXT_COLUMNS
 
 # Lower bounds of the coverage bands, as fifths of the company count.
 BAND_FIFTHS = [1, 2, 3, 4]
 
 
-def concept_company_counts(fact_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Companies per concept, and the one-row total of companies.
+def company_concepts(fact_rows: DataFrame) -> DataFrame:
+    """(company, concept) of every valid-id fact row, repeats included."""
+    return fact_rows.select(
+        parse_entity_id("entity_identifier").alias("entity_id"), "name"
+    ).where(F.col("entity_id").isNotNull())
 
-    Both come from the valid-id rows; the reduction to (company, concept)
-    pairs is partially aggregated before any shuffle.
+
+def concept_coverage(fact_rows: DataFrame) -> DataFrame:
+    """Companies per concept and the company total, in one pass over the facts.
+
+    A rollup over the concept yields the per-concept distinct counts and,
+    in its grand-total row, the number of companies. Distinct pairs are
+    combined map-side first, so neither a concept reported by every company
+    nor a company reporting far more rows than the others lands in one
+    task. The total then reaches every concept row through a window over
+    the concept rows only, which are bounded by the number of concepts.
     """
-    pairs = filter_valid_ids(fact_rows).select("entity_id", "name").distinct()
-    per_concept = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("companies"))
-    total = pairs.select(F.countDistinct("entity_id").alias("total"))
-    return per_concept, total
+    counts = (
+        company_concepts(fact_rows)
+        .rollup("name")
+        .agg(F.count_distinct("entity_id").alias("companies"), F.grouping_id().alias("level"))
+    )
+    everything = Window.partitionBy()
+    total = F.max(F.when(F.col("level") == 1, F.col("companies"))).over(everything)
+    return counts.select("name", "companies", "level", total.alias("total")).where(F.col("level") == 0).drop("level")
 
 
 def feature_means(fact_rows: DataFrame) -> DataFrame:
     """Share of companies reporting each concept: the mean of its presence column."""
-    per_concept, total = concept_company_counts(fact_rows)
-    n = total.select("total").scalar()
-    return per_concept.select("name", (F.col("companies") / n).cast("double").alias("mean"))
+    return concept_coverage(fact_rows).select(
+        "name", (F.col("companies") / F.col("total")).cast("double").alias("mean")
+    )
 
 
 def _band(companies, total):
@@ -49,14 +64,12 @@ def _band(companies, total):
 
 def coverage_bands(fact_rows: DataFrame) -> DataFrame:
     """Each concept's mean and band; ``lowest`` marks the lowest non-empty band."""
-    per_concept, total = concept_company_counts(fact_rows)
-    n = total.select("total").scalar()
-    banded = per_concept.select(
+    banded = concept_coverage(fact_rows).select(
         "name",
-        (F.col("companies") / n).cast("double").alias("mean"),
-        _band(F.col("companies"), n).alias("band"),
+        (F.col("companies") / F.col("total")).cast("double").alias("mean"),
+        _band(F.col("companies"), F.col("total")).alias("band"),
     )
-    lowest = banded.select(F.min("band")).scalar()
+    lowest = F.min("band").over(Window.partitionBy())
     return banded.withColumn("lowest", F.col("band") == lowest)
 
 
@@ -80,7 +93,7 @@ def approx_concept_coverage(fact_rows: DataFrame, rsd: float = 0.01) -> DataFram
     The sketches merge map-side, so a concept reported by most companies
     never gathers its company ids into one task.
     """
-    valid = filter_valid_ids(fact_rows).select("entity_id", "name")
+    valid = company_concepts(fact_rows)
     total = valid.select(F.countDistinct("entity_id")).scalar()
     est = valid.groupBy("name").agg(
         F.approx_count_distinct("entity_id", rsd).cast("double").alias("companies_est")

@@ -182,10 +182,11 @@ def clean_taxonomy(c: Column | str) -> Column:
 
 def list_rows(taxonomy_lists: DataFrame) -> DataFrame:
     """Distinct list rows with a clean version and their fact file key."""
-    return taxonomy_lists.dropDuplicates(["list_file", "line"]).select(
+    # Rows sharing (list_file, line) are copies of a list read twice.
+    return taxonomy_lists.select(
         "list_file", "line", "file", clean_taxonomy("taxonomy").alias("taxonomy"),
         fact_file_name("file").alias("key"),
-    )
+    ).distinct()
 
 
 def lookup_taxonomy(taxonomy_lists: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -33,8 +33,7 @@ DISTINCT_HITS = "(SELECT DISTINCT ON (hit_id) * FROM publications)"
 
 def day_from_text(spark: SparkSession, root: str) -> DataFrame:
     """Publication day of each hit, read from its timestamp text."""
-    hits = ing.publication_hits(_pubs(spark, root))
-    return hits.select("hit_id", fn.day_from_text("published_at").alias("day"))
+    return ing.publication_hits(_pubs(spark, root), fn.day_from_text("published_at").alias("day"))
 
 
 DAY_FROM_TEXT_SQL = f"SELECT hit_id, {leading_day('published_at')} AS day FROM {DISTINCT_HITS}"
@@ -42,8 +41,8 @@ DAY_FROM_TEXT_SQL = f"SELECT hit_id, {leading_day('published_at')} AS day FROM {
 
 def filing_keys(spark: SparkSession, root: str) -> DataFrame:
     """Filing key of each hit: period start followed by company number."""
-    hits = ing.publication_hits(_pubs(spark, root))
-    return hits.select("hit_id", ing.filing_key(F.col("period.start_date"), F.col("cvr_number")).alias("filing_key"))
+    key = ing.filing_key(F.col("period.start_date"), F.col("cvr_number"))
+    return ing.publication_hits(_pubs(spark, root), key.alias("filing_key"))
 
 
 FILING_KEYS_SQL = f"SELECT hit_id, period.start_date || cvr_number AS filing_key FROM {DISTINCT_HITS}"
@@ -51,8 +50,7 @@ FILING_KEYS_SQL = f"SELECT hit_id, period.start_date || cvr_number AS filing_key
 
 def pick_xml_url(spark: SparkSession, root: str) -> DataFrame:
     """Address of each hit's first XML attachment."""
-    hits = ing.publication_hits(_pubs(spark, root))
-    return hits.select("hit_id", ing.pick_xml_url("documents").alias("url"))
+    return ing.publication_hits(_pubs(spark, root), ing.pick_xml_url("documents").alias("url"))
 
 
 PICK_XML_URL_SQL = f"""

@@ -219,6 +219,7 @@ def write_fact_parquet(spark: SparkSession, root: str) -> DataFrame:
     latest = cleaned.select(F.max(day)).scalar()
     io.write_fact_parquet(cleaned.where(day == latest), path, "append")
     back = spark.read.parquet(path)
-    return back.groupBy("file", "line").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("name").alias("name"), F.first("value").alias("value")
+    # Both copies of a line carry the same name and value, so they group with it.
+    return back.groupBy("file", "line", "name", "value").agg(F.count(F.lit(1)).alias("copies")).select(
+        "file", "line", "copies", "name", "value"
     )
