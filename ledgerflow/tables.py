@@ -28,6 +28,16 @@ FACT_CSV_FIELDS = [
     ("dimensions", "Dimensions"),
 ]
 
+# Row identity of each stored table; rows sharing it are copies of one row.
+ROW_KEYS = {
+    "fact_rows": ["file", "line"],
+    "filing_docs": ["doc_id"],
+    "publications": ["hit_id"],
+    "taxonomy_lists": ["list_file", "line"],
+    "output_files": ["path"],
+    "embeddings": ["vec_id"],
+}
+
 # The twelve text columns of a fact row, name through the spare trailing cell.
 FACT_TEXT_COLUMNS = [c for c, _ in FACT_CSV_FIELDS] + ["overflow"]
 
@@ -38,9 +48,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     A table stored as one large row group scans in a single task, so all the
     per-row work before the first shuffle would run on one core. With
     ``spread``, a scan that yields fewer partitions than the session's
-    parallelism is redistributed round-robin; a table spread over many
-    files, as at scale, is left exactly as scanned. Filters and column
-    pruning still reach the Parquet reader below the redistribution.
+    parallelism is hash-partitioned on the table's row key: deterministic
+    under task retries without sorting rows first, free of skew because the
+    key identifies a row, and it already groups copies of a row for the
+    deduplications that follow. A table spread over many files, as at
+    scale, is left exactly as scanned. Filters and column pruning still
+    reach the Parquet reader below the redistribution.
     """
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     if spread:
@@ -50,7 +63,8 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
         except Exception:
             return df
         if scanned < cores:
-            df = df.repartition(cores)
+            key = [c for c in ROW_KEYS.get(name, []) if c in df.columns]
+            df = df.repartition(cores, *key) if key else df.repartition(cores)
     return df
 
 

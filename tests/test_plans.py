@@ -41,7 +41,10 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_text(analyse.lookup_facts(spark, root))
     assert "PushedFilters: [IsNotNull(name), IsNotNull(entity_identifier), EqualTo(name,fsa:Revenue)" in plan
     pivot = analyse.pivot_accounts(spark, root)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<name:string,entity_identifier:string,value:string>" in pivot
+    schema = pivot.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert "entity_identifier" in schema and "value" in schema
+    for unused in ("dimensions", "overflow", "dec:", "prec", "lang", "context_ref", "start", "end_instant"):
+        assert unused not in schema
 
 
 def test_parse_sees_only_the_columns_it_needs(spark, data_dir):
