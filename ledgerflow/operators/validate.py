@@ -70,18 +70,31 @@ def validate_calculations(fact_rows: DataFrame, calc_rules: DataFrame) -> DataFr
         .drop("n_values")
     )
     rules = calc_rules.select("parent", "child", "weight").distinct()
-    parts = (
-        facts.join(rules.withColumnRenamed("child", "name"), "name")
-        .groupBy(*GROUP_KEY, "parent")
-        .agg(F.sum(F.col("weight").cast(AMOUNT) * F.col("amount")).cast(AMOUNT).alias("computed"))
+    # Each fact enters once per role it plays: as a weighted part of a parent,
+    # and as the reported total of its own concept. One aggregate per
+    # (group, parent) then sees both sides, so no join of the two is needed;
+    # the rule tables are small and broadcast by the planner.
+    as_part = facts.join(rules.withColumnRenamed("child", "name"), "name").select(
+        *GROUP_KEY, "parent",
+        (F.col("weight").cast(AMOUNT) * F.col("amount")).alias("part"),
+        F.lit(None).cast(AMOUNT).alias("total"), F.lit(None).cast("int").alias("places"),
     )
     parents = rules.select(F.col("parent").alias("name")).distinct()
-    totals = facts.join(parents, "name", "left_semi").select(
-        *GROUP_KEY, F.col("name").alias("parent"), F.col("amount").alias("reported"), "places"
+    as_total = facts.join(parents, "name", "left_semi").select(
+        *GROUP_KEY, F.col("name").alias("parent"),
+        F.lit(None).cast(AMOUNT).alias("part"), F.col("amount").alias("total"), "places",
     )
-    cond = [totals[k].eqNullSafe(parts[k]) for k in GROUP_KEY] + [totals["parent"] == parts["parent"]]
-    joined = totals.join(parts, cond).select(
-        *[totals[k] for k in GROUP_KEY], totals["parent"], "reported", "computed", "places"
+    joined = (
+        as_part.unionByName(as_total)
+        .groupBy(*GROUP_KEY, "parent")
+        .agg(
+            F.sum("part").cast(AMOUNT).alias("computed"),
+            F.count("part").alias("n_parts"),
+            F.max("total").alias("reported"),
+            F.count("total").alias("n_totals"),
+            F.max("places").alias("places"),
+        )
+        .where((F.col("n_parts") > 0) & (F.col("n_totals") > 0))
     )
     mismatch = round_half_away(F.col("reported"), F.col("places")) != round_half_away(
         F.col("computed"), F.col("places")
