@@ -76,21 +76,26 @@ def pivot_accounts_mode(fact_rows: DataFrame) -> DataFrame:
     )
 
 
-def pivot_presence(fact_rows: DataFrame, concepts: list[str] | None = None) -> DataFrame:
+def pivot_presence(fact_rows: DataFrame, concepts: list[str] | None = None, counts: bool = False) -> DataFrame:
     """Company-by-concept matrix: 1 if the company reported the concept, else 0.
 
-    Each company's reported concepts are gathered into one set (bounded by
-    the number of concepts), then the sorted concept list is laid over it.
+    Each company's reported concepts are gathered into one map of concept to
+    lines (bounded by the number of concepts), then the sorted concept list
+    is laid over it. ``counts=True`` gives the number of distinct lines
+    instead of a 0/1 flag.
     """
     valid = filter_valid_ids(fact_rows).select("entity_id", "name")
     if concepts is None:
         concepts = concept_names(valid)
-    per_company = valid.groupBy("entity_id").agg(F.collect_set("name").alias("names"))
-    return per_company.select(
-        "entity_id", F.explode(F.array(*[F.lit(n) for n in concepts]).cast("array<string>")).alias("name"), "names"
-    ).select(
-        "entity_id", "name", F.array_contains("names", F.col("name")).cast("int").alias("present")
+    per_pair = valid.groupBy("entity_id", "name").agg(F.count(F.lit(1)).alias("n"))
+    per_company = per_pair.groupBy("entity_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "n"))).alias("reported")
     )
+    all_concepts = F.array(*[F.lit(n) for n in concepts]).cast("array<string>")
+    laid = per_company.select("entity_id", F.explode(all_concepts).alias("name"), "reported")
+    n = F.coalesce(F.try_element_at(F.col("reported"), F.col("name")), F.lit(0))
+    value = n.cast("bigint") if counts else (n > 0).cast("int")
+    return laid.select("entity_id", "name", value.alias("present"))
 
 
 def concept_names(df: DataFrame) -> list[str]:
@@ -134,7 +139,7 @@ def wide_accounts(accounts: DataFrame, concepts: list[str] | None = None) -> tup
     )
     wide = cells.select(
         F.col("entity_id").alias("id"),
-        *[F.element_at(F.col("cells"), F.lit(n)).alias(c) for n, c in zip(concepts, columns)],
+        *[F.try_element_at(F.col("cells"), F.lit(n)).alias(c) for n, c in zip(concepts, columns)],
     )
     return wide, dict(zip(columns, concepts))
 

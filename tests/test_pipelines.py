@@ -166,3 +166,19 @@ def test_wide_account_csv_unique_sorted_columns(spark, tmp_path):
     typed = {r["id"]: r for r in io.read_account_csv(spark, typed_path).collect()}
     assert typed["10000001"]["a:X"] == "1.500000" and typed["10000002"]["a:X"] == "2.000000"
     assert typed["10000001"]["b:D"] == "2015-12-31"
+
+
+def test_presence_counts_option(spark):
+    from ledgerflow.operators import accounts
+
+    cols = ("file string, line bigint, name string, entity_identifier string, value string")
+    df = spark.createDataFrame([
+        ("/c/2016-01-01/a.xml.csv", 2, "x", "1", "a"), ("/c/2016-01-01/a.xml.csv", 3, "x", "1", None),
+        ("/c/2016-01-01/a.xml.csv", 3, "x", "1", None), ("/c/2016-01-01/b.xml.csv", 2, "y", "2", "b"),
+    ], cols)
+    for extra in ["unit_ref", "start", "end_instant"]:
+        df = df.withColumn(extra, df["value"].substr(0, 0).cast("string"))
+    flags = {(r["entity_id"], r["name"]): r["present"] for r in accounts.pivot_presence(df).collect()}
+    counts = {(r["entity_id"], r["name"]): r["present"] for r in accounts.pivot_presence(df, counts=True).collect()}
+    assert flags == {(1, "x"): 1, (1, "y"): 0, (2, "x"): 0, (2, "y"): 1}
+    assert counts == {(1, "x"): 2, (1, "y"): 0, (2, "x"): 0, (2, "y"): 1}
