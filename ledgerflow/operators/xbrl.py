@@ -162,14 +162,14 @@ class _Shredder:
             kind = action[0]
             if kind == "fact":
                 _, fact, buf = action
-                self.active.remove(buf)
+                self._release(buf)
                 fact["value"] = None if fact["is_nil"] else "".join(buf)
             elif kind == "identifier":
-                self.active.remove(action[1])
+                self._release(action[1])
                 self.context["identifier"] = "".join(action[1])
             elif kind == "date":
                 _, local, buf = action
-                self.active.remove(buf)
+                self._release(buf)
                 text = "".join(buf)
                 if local == "startDate":
                     self.context["start"] = text
@@ -177,10 +177,10 @@ class _Shredder:
                     self.context["end"] = text
             elif kind == "member":
                 _, dimension, buf = action
-                self.active.remove(buf)
+                self._release(buf)
                 self.context["dims"].extend([dimension, "".join(buf).strip()])
             elif kind == "measure":
-                self.active.remove(action[1])
+                self._release(action[1])
                 self.unit["measure"] = "".join(action[1]).strip()
             elif kind == "context":
                 ctx, self.context = self.context, None
@@ -195,6 +195,13 @@ class _Shredder:
                 if unit["id"] is not None and unit["id"] not in self.units:
                     self.units[unit["id"]] = {"unit_id": unit["id"], "measure": unit["measure"]}
 
+    def _release(self, buf: list[str]) -> None:
+        # Buffers are compared by identity: two open ones can hold equal text.
+        for i in range(len(self.active) - 1, -1, -1):
+            if self.active[i] is buf:
+                del self.active[i]
+                return
+
     def text(self, data: str) -> None:
         for buf in self.active:
             buf.append(data)
@@ -400,3 +407,16 @@ def filing_status(shredded: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return status.select("doc_id", outcome.alias("outcome"), "n_facts", "n_unresolved")
+
+
+def outcomes_by_day(status: DataFrame, filing_docs: DataFrame) -> DataFrame:
+    """Per publication day: stored filings that parsed ok, had unresolved references,
+    could not be read or were never fetched, and the facts they gave."""
+    days = filing_docs.select("doc_id", "published_day")
+    joined = status.join(days, "doc_id")
+    kinds = ["ok", "unresolved", "unreadable", "not_found"]
+    return joined.groupBy("published_day").agg(
+        *[F.count_if(F.col("outcome") == k).alias(k) for k in kinds],
+        F.sum("n_facts").cast("bigint").alias("facts"),
+        F.sum("n_unresolved").cast("bigint").alias("unresolved_facts"),
+    )

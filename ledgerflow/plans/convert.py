@@ -63,6 +63,13 @@ def filing_status(spark: SparkSession, root: str) -> DataFrame:
     return xbrl.filing_status(xbrl.shred_documents(_docs(spark, root)))
 
 
+def filing_outcomes_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per publication day, how many stored filings parsed ok, had unresolved references,
+    were unreadable or missing, and how many facts they gave."""
+    docs = _docs(spark, root)
+    return xbrl.outcomes_by_day(xbrl.filing_status(xbrl.shred_documents(docs)), docs)
+
+
 def convert_filings(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned fact rows of every stored document not yet converted."""
     pending = ing.pending_conversions(_docs(spark, root), read_table(spark, root, "output_files"))

@@ -343,3 +343,21 @@ def test_scan_account_csv_matches_pivot(spark, data_dir):
     for key, value in back.items():
         expected = pivot.get(key)
         assert value == (None if expected == "none" else expected) or (expected == "" and value is None), key
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_filing_outcomes_by_day(spark, data_dir, scale):
+    root = root_of(data_dir, scale)
+    docs = table(root, "filing_docs")
+    status = {r["doc_id"]: r for r in convert.filing_status(spark, root).collect()}
+    want = defaultdict(Counter)
+    for doc_id, day in zip(docs.doc_id, docs.published_day):
+        s = status[doc_id]
+        want[str(day)][s["outcome"]] += 1
+        want[str(day)]["facts"] += s["n_facts"]
+        want[str(day)]["unresolved_facts"] += s["n_unresolved"]
+    got = {str(r["published_day"]): r for r in convert.filing_outcomes_by_day(spark, root).collect()}
+    assert set(got) == set(want)
+    for day, c in want.items():
+        for k in ("ok", "unresolved", "unreadable", "not_found", "facts", "unresolved_facts"):
+            assert got[day][k] == c[k], (day, k)

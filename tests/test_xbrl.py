@@ -169,3 +169,15 @@ def test_catalogue_join_path_matches_map_path(spark, data_dir):
     assert rows(tax.rewrite_schema_refs(texts, catalogue, "/t")) == rows(tax.rewrite_schema_refs(texts, catalogue, "/t", map_limit=0))
     assert rows(tax.relink_taxonomy(texts, catalogue, "/t", keep_text=True)) == rows(
         tax.relink_taxonomy(texts, catalogue, "/t", keep_text=True, map_limit=0))
+
+
+def test_nested_facts_keep_all_their_text():
+    from ledgerflow.operators.xbrl import shred_bytes
+
+    doc = (b'<x:xbrl xmlns:x="http://www.xbrl.org/2003/instance" xmlns:f="http://example.com/f">'
+           b'<f:Tuple contextRef="c">a<f:Inner contextRef="c">b</f:Inner>c</f:Tuple>'
+           b'<f:Group><f:Deep contextRef="c" xml:lang="en">d</f:Deep></f:Group></x:xbrl>')
+    facts = shred_bytes("/filings/2016-01-01/t.xml", doc)["facts"]
+    assert [(f["name"], f["value"], f["lang"]) for f in facts] == [
+        ("f:Tuple", "abc", None), ("f:Inner", "b", None), ("f:Deep", "d", "en"),
+    ]
