@@ -8,7 +8,6 @@ dialect sits next to the job; its views carry the table names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import accounts as acc
 from ledgerflow.operators import facts as fx
