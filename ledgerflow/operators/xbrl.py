@@ -420,3 +420,33 @@ def outcomes_by_day(status: DataFrame, filing_docs: DataFrame) -> DataFrame:
         F.sum("n_facts").cast("bigint").alias("facts"),
         F.sum("n_unresolved").cast("bigint").alias("unresolved_facts"),
     )
+
+
+def unresolved_references(shredded: DataFrame) -> DataFrame:
+    """Facts whose non-empty unit or context id their own filing does not define.
+
+    ``missing`` is 'unit', 'context' or 'both'; the facts themselves stay in
+    every other table, with null unit or context.
+    """
+    unit_map = _unit_map(F.col("units"))
+    context_map = _context_map(F.col("contexts"))
+
+    def undefined(ref: Column, m: Column) -> Column:
+        return ref.isNotNull() & (ref != "") & ~F.map_contains_key(m, ref)
+
+    flagged = F.transform(
+        "facts",
+        lambda f: F.struct(
+            f["ordinal"].alias("ordinal"), f["name"].alias("name"),
+            f["unit_ref"].alias("unit_ref"), f["context_ref"].alias("context_ref"),
+            undefined(f["unit_ref"], unit_map).alias("bad_unit"),
+            undefined(f["context_ref"], context_map).alias("bad_context"),
+        ),
+    )
+    rows = shredded.where("readable").select("doc_id", F.inline(F.filter(flagged, lambda f: f["bad_unit"] | f["bad_context"])))
+    missing = (
+        F.when(F.col("bad_unit") & F.col("bad_context"), F.lit("both"))
+        .when(F.col("bad_unit"), F.lit("unit"))
+        .otherwise(F.lit("context"))
+    )
+    return rows.select("doc_id", "ordinal", "name", "unit_ref", "context_ref", missing.alias("missing"))

@@ -63,6 +63,11 @@ def filing_status(spark: SparkSession, root: str) -> DataFrame:
     return xbrl.filing_status(xbrl.shred_documents(_docs(spark, root)))
 
 
+def unresolved_references(spark: SparkSession, root: str) -> DataFrame:
+    """Facts whose unit or context id their own filing does not define, and which one."""
+    return xbrl.unresolved_references(_shredded(spark, root))
+
+
 def filing_outcomes_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per publication day, how many stored filings parsed ok, had unresolved references,
     were unreadable or missing, and how many facts they gave."""

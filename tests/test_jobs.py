@@ -361,3 +361,11 @@ def test_filing_outcomes_by_day(spark, data_dir, scale):
     for day, c in want.items():
         for k in ("ok", "unresolved", "unreadable", "not_found", "facts", "unresolved_facts"):
             assert got[day][k] == c[k], (day, k)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_unresolved_references_match_status(spark, data_dir, scale):
+    root = root_of(data_dir, scale)
+    per_doc = Counter(r["doc_id"] for r in convert.unresolved_references(spark, root).collect())
+    status = {r["doc_id"]: r["n_unresolved"] for r in convert.filing_status(spark, root).collect()}
+    assert {d: n for d, n in status.items() if n} == dict(per_doc)

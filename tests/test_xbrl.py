@@ -181,3 +181,8 @@ def test_nested_facts_keep_all_their_text():
     assert [(f["name"], f["value"], f["lang"]) for f in facts] == [
         ("f:Tuple", "abc", None), ("f:Inner", "b", None), ("f:Deep", "d", "en"),
     ]
+
+
+def test_unresolved_references_name_the_missing_side(shredded):
+    rows = {r["name"]: r["missing"] for r in xbrl.unresolved_references(shredded).collect()}
+    assert rows == {"f:Lost": "unit", "f:Orphan": "context"}
