@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import parse_date
+from ledgerflow.functions import parse_date, parse_entity_id
 from ledgerflow.operators.facts import filter_valid_ids, valid_fact_values
 
 ACCOUNT_KEY = ["entity_id", "name"]
@@ -84,7 +84,13 @@ def pivot_presence(fact_rows: DataFrame, concepts: list[str] | None = None, coun
     is laid over it. ``counts=True`` gives the number of distinct lines
     instead of a 0/1 flag.
     """
-    valid = filter_valid_ids(fact_rows).select("entity_id", "name")
+    if counts:
+        # Counting lines needs one row per line, so copies are dropped first.
+        valid = filter_valid_ids(fact_rows).select("entity_id", "name")
+    else:
+        valid = fact_rows.select(
+            parse_entity_id("entity_identifier").alias("entity_id"), "name"
+        ).where(F.col("entity_id").isNotNull())
     if concepts is None:
         concepts = concept_names(valid)
     per_pair = valid.groupBy("entity_id", "name").agg(F.count(F.lit(1)).alias("n"))
