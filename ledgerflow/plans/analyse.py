@@ -169,6 +169,13 @@ def clean_label(spark: SparkSession, root: str) -> DataFrame:
     return prof.clean_labels(_facts(spark, root))
 
 
+CLEAN_LABEL_SQL = """
+SELECT name, regexp_replace(regexp_replace('avg(' || name || ')', '(?s)^(?:avg|type)\\((.*)\\)$', '\\1'),
+                            '[^\\p{L}\\p{Nd}_]', '', 'g') AS label
+FROM (SELECT DISTINCT name FROM fact_rows)
+"""
+
+
 def column_type_profile(spark: SparkSession, root: str) -> DataFrame:
     """Kinds of values held by each concept's account cells."""
     return inf.column_type_profile(pivot_accounts(spark, root))

@@ -55,11 +55,30 @@ def encode_char_refs(spark: SparkSession, root: str) -> DataFrame:
     return fx.encode_char_refs_rows(_facts(spark, root))
 
 
+ENCODE_CHAR_REFS_SQL = _per_row_sql(
+    "CASE WHEN value IS NULL THEN NULL ELSE array_to_string(list_transform("
+    "regexp_extract_all(value, '[\\x00-\\x7F]+|[^\\x00-\\x7F]'), "
+    "lambda t: CASE WHEN unicode(t) < 128 THEN t ELSE '&#' || unicode(t) || ';' END), '') END",
+    "value",
+)
+
+
 def decode_char_refs(spark: SparkSession, root: str) -> DataFrame:
     """Fact values with decimal character references decoded in one pass."""
     return fx.decode_char_refs_rows(_facts(spark, root))
 
 
+DECODE_CHAR_REFS_SQL = _per_row_sql(
+    "CASE WHEN value IS NULL THEN NULL ELSE array_to_string(list_transform("
+    "regexp_extract_all(value, '&#[0-9]+;|&|[^&]+'), "
+    "lambda t: CASE WHEN regexp_matches(t, '^&#[0-9]{1,7};$') "
+    "AND CAST(regexp_extract(t, '[0-9]+') AS INTEGER) <= 1114111 "
+    "AND CAST(regexp_extract(t, '[0-9]+') AS INTEGER) NOT BETWEEN 55296 AND 57343 "
+    "THEN chr(CAST(regexp_extract(t, '[0-9]+') AS INTEGER)) ELSE t END), '') END",
+    "value",
+)
+
+
 def replace_many(spark: SparkSession, root: str) -> DataFrame:
     """Fact values with escaped markup undone by ordered literal replacements."""
     return fx.replace_many_rows(_facts(spark, root), HTML_ESCAPES)
@@ -112,6 +131,16 @@ def parse_locale_number(spark: SparkSession, root: str) -> DataFrame:
     return fx.parse_locale_number_rows(_facts(spark, root), "danish")
 
 
+_UNICODE_SPACE = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_DANISH = f"replace(regexp_replace(value, '{_UNICODE_SPACE}', '', 'g'), '.', '')"
+
+PARSE_LOCALE_NUMBER_SQL = _per_row_sql(
+    f"CASE WHEN regexp_matches({_DANISH}, '^[+-]?[0-9]+(,[0-9]+)?$') "
+    f"THEN TRY_CAST(replace({_DANISH}, ',', '.') AS DECIMAL(38,6)) END",
+    "number",
+)
+
+
 def classify_value(spark: SparkSession, root: str) -> DataFrame:
     """Kind and typed form of each fact value."""
     return fx.classify_value_rows(_facts(spark, root))

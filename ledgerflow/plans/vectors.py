@@ -12,3 +12,8 @@ def vector_abs(spark: SparkSession, root: str) -> DataFrame:
     """Element-wise absolute value of each embedding, as doubles."""
     vectors = read_table(spark, root, "embeddings")
     return vectors.select("vec_id", abs_values("embedding").alias("magnitude"))
+
+
+VECTOR_ABS_SQL = """
+SELECT vec_id, list_transform(embedding, lambda x: abs(CAST(x AS DOUBLE))) AS magnitude FROM embeddings
+"""
