@@ -13,7 +13,7 @@ from ledgerflow.functions import HTML_ESCAPES, day_from_path
 from ledgerflow.operators import facts as fx
 from ledgerflow.operators import ingest as ing
 from ledgerflow.operators import validate as val
-from ledgerflow.plans.sql import DISTINCT_FACT_ROWS, ENTITY_ID, strict_date
+from ledgerflow.plans.sql import DISTINCT_FACT_ROWS, ENTITY_ID, UNICODE_SPACE, danish_number, encode_refs, normalized_facts, strict_date
 from ledgerflow.sources import files as io
 from ledgerflow.tables import read_table, scratch_path
 
@@ -55,12 +55,7 @@ def encode_char_refs(spark: SparkSession, root: str) -> DataFrame:
     return fx.encode_char_refs_rows(_facts(spark, root))
 
 
-ENCODE_CHAR_REFS_SQL = _per_row_sql(
-    "CASE WHEN value IS NULL THEN NULL ELSE array_to_string(list_transform("
-    "regexp_extract_all(value, '[\\x00-\\x7F]+|[^\\x00-\\x7F]'), "
-    "lambda t: CASE WHEN unicode(t) < 128 THEN t ELSE '&#' || unicode(t) || ';' END), '') END",
-    "value",
-)
+ENCODE_CHAR_REFS_SQL = _per_row_sql(encode_refs("value"), "value")
 
 
 def decode_char_refs(spark: SparkSession, root: str) -> DataFrame:
@@ -131,14 +126,7 @@ def parse_locale_number(spark: SparkSession, root: str) -> DataFrame:
     return fx.parse_locale_number_rows(_facts(spark, root), "danish")
 
 
-_UNICODE_SPACE = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-_DANISH = f"replace(regexp_replace(value, '{_UNICODE_SPACE}', '', 'g'), '.', '')"
-
-PARSE_LOCALE_NUMBER_SQL = _per_row_sql(
-    f"CASE WHEN regexp_matches({_DANISH}, '^[+-]?[0-9]+(,[0-9]+)?$') "
-    f"THEN TRY_CAST(replace({_DANISH}, ',', '.') AS DECIMAL(38,6)) END",
-    "number",
-)
+PARSE_LOCALE_NUMBER_SQL = _per_row_sql(danish_number("value"), "number")
 
 
 def classify_value(spark: SparkSession, root: str) -> DataFrame:
@@ -146,6 +134,26 @@ def classify_value(spark: SparkSession, root: str) -> DataFrame:
     return fx.classify_value_rows(_facts(spark, root))
 
 
+_REST = f"regexp_replace(value, '{UNICODE_SPACE}', '', 'g')"
+_KIND = (
+    f"CASE WHEN value IS NULL OR {_REST} IN ('', 'none') THEN 'null' "
+    f"WHEN {strict_date(_REST)} IS NOT NULL THEN 'date' "
+    f"WHEN lower({_REST}) IN ('true', 'false') THEN 'boolean' "
+    f"WHEN {danish_number(_REST)} IS NOT NULL AND {danish_number(_REST)} = floor({danish_number(_REST)}) THEN 'int' "
+    f"WHEN {danish_number(_REST)} IS NOT NULL THEN 'float' ELSE 'text' END"
+)
+
+CLASSIFY_VALUE_SQL = f"""
+WITH k AS (SELECT file, line, value, {_KIND} AS value_type FROM {DISTINCT_FACT_ROWS})
+SELECT file, line, value_type,
+       CASE WHEN value_type = 'date' THEN {strict_date(_REST)} END AS as_date,
+       CASE WHEN value_type = 'boolean' THEN lower({_REST}) = 'true' END AS as_boolean,
+       CASE WHEN value_type IN ('int', 'float') THEN {danish_number(_REST)} END AS as_number,
+       CASE WHEN value_type = 'text' THEN value END AS as_text
+FROM k
+"""
+
+
 def fold_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Dimension text with the spare trailing cell folded in."""
     return fx.fold_dimensions_rows(_facts(spark, root))
@@ -171,11 +179,21 @@ def normalize_facts(spark: SparkSession, root: str) -> DataFrame:
     return fx.normalize_facts(_facts(spark, root))
 
 
+NORMALIZE_FACTS_SQL = normalized_facts(DISTINCT_FACT_ROWS)
+
+_TEXT = ["name", "dec", "prec", "lang", "unit_ref", "context_ref", "entity_identifier", "start",
+         "end_instant", "value", "dimensions"]
+_NO_BREAKS = ", ".join(f"regexp_replace({c}, '[\\r\\n]', '', 'g') AS {c}" for c in _TEXT)
+
+
 def clean_fact_files(spark: SparkSession, root: str) -> DataFrame:
     """The typed fact table, with line breaks removed first."""
     return fx.clean_fact_files(_facts(spark, root))
 
 
+CLEAN_FACT_FILES_SQL = normalized_facts(f"(SELECT file, line, {_NO_BREAKS} FROM {DISTINCT_FACT_ROWS})")
+
+
 def clean_fact_files_job(spark: SparkSession, fact_csv_root: str, facts_path: str,
                          rebuild: bool = False, cell_limit: int = 100_000,
                          row_limit: int = 1_000_000) -> DataFrame:

@@ -48,3 +48,52 @@ def fact_file_name(col: str) -> str:
 
 def clean_taxonomy(col: str) -> str:
     return f"NULLIF(regexp_replace({col}, '\\s+$', ''), '')"
+
+
+# Unicode White_Space, spelled out because RE2's \\s is ASCII-only.
+UNICODE_SPACE = (
+    "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+)
+
+
+def encode_refs(col: str) -> str:
+    """Each non-ASCII character of ``col`` as '&#<code point>;'."""
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL ELSE array_to_string(list_transform("
+        f"regexp_extract_all({col}, '[\\x00-\\x7F]+|[^\\x00-\\x7F]'), "
+        f"lambda t: CASE WHEN unicode(t) < 128 THEN t ELSE '&#' || unicode(t) || ';' END), '') END"
+    )
+
+
+def danish_number(col: str) -> str:
+    """``col`` read as a Danish-formatted decimal(38,6), or null."""
+    digits = f"replace(regexp_replace({col}, '{UNICODE_SPACE}', '', 'g'), '.', '')"
+    return (
+        f"CASE WHEN regexp_matches({digits}, '^[+-]?[0-9]+(,[0-9]+)?$') "
+        f"THEN TRY_CAST(replace({digits}, ',', '.') AS DECIMAL(38,6)) END"
+    )
+
+
+def entity_id_of(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(replace({col}, ' ', ''), '^[+-]?[0-9]+$') "
+        f"THEN TRY_CAST(replace({col}, ' ', '') AS BIGINT) END"
+    )
+
+
+def normalized_facts(source: str) -> str:
+    """The typed fact table of the rows in ``source`` (one row per file and line)."""
+    value = f"regexp_replace({encode_refs('value')}, '<[^>\\n]*>|\\t', '', 'g')"
+    return f"""
+SELECT file, line, {encode_refs('name')} AS name, {encode_refs('dec')} AS decimals,
+       {encode_refs('prec')} AS precision, {encode_refs('lang')} AS lang,
+       regexp_replace({encode_refs('unit_ref')}, '[A-Za-z0-9_]+:', '', 'g') AS unit,
+       {encode_refs('context_ref')} AS context_ref, {entity_id_of('entity_identifier')} AS entity_id,
+       {strict_date('start')} AS period_start, {strict_date('end_instant')} AS period_end,
+       {value} AS value,
+       CASE WHEN dimensions IS NULL THEN []::VARCHAR[]
+            ELSE string_split(regexp_replace(dimensions, '[^\\p{{L}}\\p{{Nd}}_.,:]', '', 'g'), ',') END AS dimensions,
+       coalesce(length({value}), 0)::INT AS value_length
+FROM {source}
+"""
