@@ -13,7 +13,7 @@ from ledgerflow.operators import accounts as acc
 from ledgerflow.operators import facts as fx
 from ledgerflow.operators import inference as inf
 from ledgerflow.operators import profile as prof
-from ledgerflow.plans.sql import DISTINCT_FACT_ROWS, ENTITY_ID, VALID_FACTS, strict_date
+from ledgerflow.plans.sql import DISTINCT_FACT_ROWS, ENTITY_ID, VALID_FACTS, boolean_like, danish_like, kind_target, strict_date, strict_like, value_kind
 from ledgerflow.sources.files import read_account_csv, write_account_csv
 from ledgerflow.tables import read_table, scratch_path
 
@@ -181,16 +181,32 @@ def column_type_profile(spark: SparkSession, root: str) -> DataFrame:
     return inf.column_type_profile(pivot_accounts(spark, root))
 
 
+_PROFILE = f"""
+WITH p AS ({PIVOT_ACCOUNTS_SQL}),
+c AS (SELECT entity_id, name, value, {value_kind('value')} AS kind FROM p),
+t AS (SELECT name, list_sort(list_distinct(coalesce(list(kind) FILTER (WHERE kind <> 'null'), []))) AS types
+      FROM c GROUP BY name)
+"""
+
+COLUMN_TYPE_PROFILE_SQL = _PROFILE + "SELECT name, len(types)::INT AS n_types, types FROM t"
+
+
 def infer_schema(spark: SparkSession, root: str) -> DataFrame:
     """One target column type per concept."""
     return inf.infer_schema(column_type_profile(spark, root))
 
 
+INFER_SCHEMA_SQL = _PROFILE + f"SELECT name, {kind_target('types')} AS target_type FROM t"
+
+
 def type_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Kinds of values and target type per concept of the account table."""
     return inf.type_accounts(pivot_accounts(spark, root))
 
 
+TYPE_ACCOUNTS_SQL = _PROFILE + f"SELECT name, len(types)::INT AS n_types, types, {kind_target('types')} AS target_type FROM t"
+
+
 def apply_schema(spark: SparkSession, root: str) -> DataFrame:
     """Every account cell typed by its concept's inferred type.
 
@@ -201,11 +217,31 @@ def apply_schema(spark: SparkSession, root: str) -> DataFrame:
     return inf.apply_schema(accounts, inf.type_accounts(accounts))
 
 
+APPLY_SCHEMA_SQL = _PROFILE + f"""
+, y AS (SELECT c.entity_id, c.name, c.value, c.kind, {kind_target('t.types')} AS target_type
+        FROM c JOIN t ON c.name = t.name)
+SELECT entity_id, name, target_type,
+       CASE WHEN target_type = 'bigint' AND kind = 'int'
+            THEN CAST({danish_like('value')} AS BIGINT) END AS as_bigint,
+       CASE WHEN target_type = 'decimal(38,6)' AND kind IN ('int', 'float') THEN {danish_like('value')} END AS as_decimal,
+       CASE WHEN target_type = 'date' AND kind = 'date' THEN {strict_like('value')} END AS as_date,
+       CASE WHEN target_type = 'boolean' AND kind = 'boolean' THEN {boolean_like('value')} END AS as_boolean,
+       CASE WHEN target_type = 'string' THEN value END AS as_string
+FROM y
+"""
+
+
 def select_typed_columns(spark: SparkSession, root: str) -> DataFrame:
     """Concepts whose target type is not text, with their positions."""
     return inf.select_typed_columns(type_accounts(spark, root))
 
 
+SELECT_TYPED_COLUMNS_SQL = _PROFILE + f"""
+SELECT (row_number() OVER (ORDER BY name) - 1)::INT AS position, name, target_type
+FROM (SELECT name, {kind_target('types')} AS target_type FROM t) WHERE target_type <> 'string'
+"""
+
+
 def write_typed_accounts(spark: SparkSession, root: str, path: str) -> None:
     """Rewrite the wide table with every concept column cast to its target type."""
     accounts = pivot_accounts(spark, root)

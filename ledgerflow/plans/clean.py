@@ -13,7 +13,7 @@ from ledgerflow.functions import HTML_ESCAPES, day_from_path
 from ledgerflow.operators import facts as fx
 from ledgerflow.operators import ingest as ing
 from ledgerflow.operators import validate as val
-from ledgerflow.plans.sql import DISTINCT_FACT_ROWS, ENTITY_ID, UNICODE_SPACE, danish_number, encode_refs, normalized_facts, strict_date
+from ledgerflow.plans.sql import DISTINCT_FACT_ROWS, ENTITY_ID, UNICODE_SPACE, danish_number, encode_refs, normalized_facts, strict_date, value_kind
 from ledgerflow.sources import files as io
 from ledgerflow.tables import read_table, scratch_path
 
@@ -135,13 +135,7 @@ def classify_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 _REST = f"regexp_replace(value, '{UNICODE_SPACE}', '', 'g')"
-_KIND = (
-    f"CASE WHEN value IS NULL OR {_REST} IN ('', 'none') THEN 'null' "
-    f"WHEN {strict_date(_REST)} IS NOT NULL THEN 'date' "
-    f"WHEN lower({_REST}) IN ('true', 'false') THEN 'boolean' "
-    f"WHEN {danish_number(_REST)} IS NOT NULL AND {danish_number(_REST)} = floor({danish_number(_REST)}) THEN 'int' "
-    f"WHEN {danish_number(_REST)} IS NOT NULL THEN 'float' ELSE 'text' END"
-)
+_KIND = value_kind("value")
 
 CLASSIFY_VALUE_SQL = f"""
 WITH k AS (SELECT file, line, value, {_KIND} AS value_type FROM {DISTINCT_FACT_ROWS})

@@ -97,3 +97,42 @@ SELECT file, line, {encode_refs('name')} AS name, {encode_refs('dec')} AS decima
        coalesce(length({value}), 0)::INT AS value_length
 FROM {source}
 """
+
+
+def value_kind(col: str) -> str:
+    """The classify_value kind of ``col``: null, date, boolean, int, float or text."""
+    rest = f"regexp_replace({col}, '{UNICODE_SPACE}', '', 'g')"
+    number = danish_number(rest)
+    return (
+        f"CASE WHEN {col} IS NULL OR {rest} IN ('', 'none') THEN 'null' "
+        f"WHEN {strict_date(rest)} IS NOT NULL THEN 'date' "
+        f"WHEN lower({rest}) IN ('true', 'false') THEN 'boolean' "
+        f"WHEN {number} IS NOT NULL AND {number} = floor({number}) THEN 'int' "
+        f"WHEN {number} IS NOT NULL THEN 'float' ELSE 'text' END"
+    )
+
+
+def kind_target(types: str) -> str:
+    """Target column type for a sorted list of kinds."""
+    return (
+        f"CASE WHEN len({types}) = 1 THEN CASE {types}[1] WHEN 'int' THEN 'bigint' "
+        f"WHEN 'float' THEN 'decimal(38,6)' WHEN 'date' THEN 'date' WHEN 'boolean' THEN 'boolean' "
+        f"ELSE 'string' END WHEN {types} = ['float', 'int'] THEN 'decimal(38,6)' ELSE 'string' END"
+    )
+
+
+def _rest(col: str) -> str:
+    return f"regexp_replace({col}, '{UNICODE_SPACE}', '', 'g')"
+
+
+def danish_like(col: str) -> str:
+    """The number of ``col`` as classify_value reads it (whitespace removed first)."""
+    return danish_number(_rest(col))
+
+
+def strict_like(col: str) -> str:
+    return strict_date(_rest(col))
+
+
+def boolean_like(col: str) -> str:
+    return f"lower({_rest(col)}) = 'true'"
