@@ -369,3 +369,79 @@ def test_unresolved_references_match_status(spark, data_dir, scale):
     per_doc = Counter(r["doc_id"] for r in convert.unresolved_references(spark, root).collect())
     status = {r["doc_id"]: r["n_unresolved"] for r in convert.filing_status(spark, root).collect()}
     assert {d: n for d, n in status.items() if n} == dict(per_doc)
+
+
+def py_text(path, content):
+    import zlib
+
+    data = bytes(content)
+    if path.endswith(".gz"):
+        out = b""
+        try:
+            out = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data)
+        except zlib.error:
+            pass
+        data = out
+    return data.decode("utf-8", errors="replace")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_detect_and_relink_taxonomy_against_python(spark, data_dir, scale):
+    root = root_of(data_dir, scale)
+    docs = table(root, "filing_docs")
+    catalogue = dict(zip(table(root, "taxonomy_catalogue").taxonomy, table(root, "taxonomy_catalogue").folder))
+    want_links, want_relink = {}, {}
+    for doc_id, path, content in zip(docs.doc_id, docs.path, docs.content):
+        if content is None:
+            continue
+        text = py_text(path, content)
+        hrefs = [a or b for a, b in re.findall(r"xlink:href\s*=\s*(?:\"([^\"]*\.xsd)\"|'([^']*\.xsd)')", text)]
+        for i, h in enumerate(hrefs, 1):
+            m = re.search(r"(?:^|/)([0-9]{8}(?:/.*)?)$", h, re.S)
+            tail = m.group(1) if m else None
+            want_links[(doc_id, i)] = (h, tail[:8] if tail else None, tail[8:14] == "/ifrs/" if tail else None, tail)
+        first = next(iter(hrefs), None)
+        m = re.search(r"(?:^|/)([0-9]{8}(?:/.*)?)$", first, re.S) if first else None
+        version = m.group(1)[:8] if m else None
+        folder = catalogue.get(version)
+        want_relink[doc_id] = (first, version, folder is not None, f"{folder}/{m.group(1)}" if folder else None)
+    got_links = {(r["doc_id"], r["link_no"]): (r["href"], r["version"], r["is_ifrs"], r["from_version"])
+                 for r in convert.detect_taxonomy(spark, root).collect()}
+    assert got_links == want_links
+    got_relink = {r["doc_id"]: (r["href"], r["version"], r["known"], r["local_href"])
+                  for r in convert.relink_taxonomy(spark, root).collect()}
+    assert got_relink == want_relink
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_contexts_and_units_against_element_tree(spark, data_dir, scale):
+    root = root_of(data_dir, scale)
+    docs = table(root, "filing_docs")
+    ns = "{http://www.xbrl.org/2003/instance}"
+    want_ctx, want_units = {}, {}
+    for doc_id, path, content in zip(docs.doc_id, docs.path, docs.content):
+        if py_shred(path, content) is None:
+            continue
+        data = gzip.decompress(bytes(content)) if path.endswith(".gz") else bytes(content)
+        tree = ET.fromstring(data)
+        for ctx in tree.iter(f"{ns}context"):
+            cid = ctx.get("id")
+            if cid is None or (doc_id, cid) in want_ctx:
+                continue
+            ident = next(ctx.iter(f"{ns}identifier"), None)
+            dims = []
+            for m in ctx.iter():
+                if m.tag.endswith("}explicitMember"):
+                    dims += [m.get("dimension"), "".join(m.itertext()).strip()]
+            want_ctx[(doc_id, cid)] = (None if ident is None else "".join(ident.itertext()), dims)
+        for unit in tree.iter(f"{ns}unit"):
+            uid = unit.get("id")
+            if uid is None or (doc_id, uid) in want_units:
+                continue
+            measure = next(unit.iter(f"{ns}measure"), None)
+            want_units[(doc_id, uid)] = None if measure is None else "".join(measure.itertext()).strip()
+    got_ctx = {(r["doc_id"], r["context_id"]): (r["identifier"], list(r["dimensions"]))
+               for r in convert.extract_contexts(spark, root).collect()}
+    got_units = {(r["doc_id"], r["unit_id"]): r["measure"] for r in convert.extract_units(spark, root).collect()}
+    assert got_ctx == want_ctx
+    assert got_units == want_units
