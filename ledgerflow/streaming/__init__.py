@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming jobs: incremental filing ingest and publication counts."""
