@@ -227,6 +227,16 @@ def select_dominant_taxonomy(spark: SparkSession, root: str) -> DataFrame:
     return files
 
 
+def dominant_taxonomy_job(spark: SparkSession, fact_rows: DataFrame, lists_root: str) -> tuple[DataFrame, DataFrame]:
+    """Fact files of the most frequent taxonomy, reading only '*taxlist.csv*' list files.
+
+    Returns the selected files and the joined rows per taxonomy version.
+    """
+    from ledgerflow.sources.files import read_taxonomy_lists
+
+    return tax.select_dominant_taxonomy(fact_rows, read_taxonomy_lists(spark, lists_root))
+
+
 SELECT_DOMINANT_TAXONOMY_SQL = f"""
 WITH j AS (SELECT f.file, {clean_taxonomy('l.taxonomy')} AS taxonomy FROM {_FACT_FILES} f
            JOIN taxonomy_lists l ON {sq.fact_file_name('l.file')} = f.file),

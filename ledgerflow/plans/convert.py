@@ -75,6 +75,13 @@ def filing_outcomes_by_day(spark: SparkSession, root: str) -> DataFrame:
     return xbrl.outcomes_by_day(xbrl.filing_status(xbrl.shred_documents(docs)), docs)
 
 
+def record_filing_status(spark: SparkSession, filing_docs: DataFrame, status_path: str) -> DataFrame:
+    """Append one outcome row per stored document, stamped with the run time, to a status table."""
+    status = xbrl.filing_status(xbrl.shred_documents(filing_docs)).withColumn("recorded_at", F.current_timestamp())
+    status.write.mode("append").parquet(status_path)
+    return spark.read.parquet(status_path)
+
+
 def convert_filings(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned fact rows of every stored document not yet converted."""
     pending = ing.pending_conversions(_docs(spark, root), read_table(spark, root, "output_files"))

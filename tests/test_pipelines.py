@@ -182,3 +182,56 @@ def test_presence_counts_option(spark):
     counts = {(r["entity_id"], r["name"]): r["present"] for r in accounts.pivot_presence(df, counts=True).collect()}
     assert flags == {(1, "x"): 1, (1, "y"): 0, (2, "x"): 0, (2, "y"): 1}
     assert counts == {(1, "x"): 2, (1, "y"): 0, (2, "x"): 0, (2, "y"): 1}
+
+
+def test_fact_csv_writer_joins_dimension_arrays(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    row = ("/converted/2016-01-01/a.xml.csv", 2, "n", "0", None, None, "DKK", "c", "1", "", "2015-12-31", "5")
+    cols = ("file string, line bigint, name string, dec string, prec string, lang string, unit_ref string, "
+            "context_ref string, entity_identifier string, start string, end_instant string, value string")
+    df = spark.createDataFrame([row], cols).withColumn("dimensions", F.array(F.lit("a:X"), F.lit("b:Y")))
+    io.write_fact_csv(df, str(tmp_path / "out"))
+    back = io.read_written_fact_csv(spark, str(tmp_path / "out")).first()
+    assert back["dimensions"] == "a:X,b:Y" and back["line"] == 2 and back["file"] == row[0]
+
+
+def test_rewriting_one_day_keeps_the_others(spark, tmp_path):
+    ts = dt.datetime(2016, 4, 1)
+    first = docs_frame(spark, [
+        (1, "/filings/2016-04-01/a.xml", dt.date(2016, 4, 1), "a", "u", 200, ts, bytearray(b"1")),
+        (2, "/filings/2016-04-02/b.xml", dt.date(2016, 4, 2), "b", "u", 200, ts, bytearray(b"2")),
+    ])
+    store = str(tmp_path / "store")
+    io.write_filings(first, store)
+    io.write_filings(docs_frame(spark, [
+        (3, "/filings/2016-04-01/c.xml", dt.date(2016, 4, 1), "c", "u", 200, ts, bytearray(b"3")),
+    ]), store)
+    assert sorted(r["doc_id"] for r in spark.read.parquet(store).collect()) == [2, 3]
+
+
+def test_dominant_taxonomy_reads_only_list_files(spark, tmp_path):
+    lists = tmp_path / "lists" / "2016-04-01"
+    lists.mkdir(parents=True)
+    (lists / "b1-taxlist.csv").write_text(
+        "/xml/2016-04-01/2015-01-0110000001.xml;20151001 \n/xml/2016-04-01/2015-01-0110000002.xml;20151001\n"
+        "/xml/2016-04-01/2015-01-0110000003.xml;20130401\n")
+    (lists / "notes.csv").write_text("/xml/2016-04-01/2015-01-0110000003.xml;20130401\n" * 5)
+    facts = spark.createDataFrame(
+        [(f"/converted/2016-04-01/2015-01-011000000{k}.xml.csv", 2) for k in "123"], "file string, line bigint")
+    files, counts = acquire.dominant_taxonomy_job(spark, facts, str(tmp_path / "lists"))
+    assert sorted(r["file"] for r in files.collect()) == ["2015-01-0110000001.xml.csv", "2015-01-0110000002.xml.csv"]
+    assert {r["taxonomy"]: r["joined_rows"] for r in counts.collect()} == {"20151001": 2, "20130401": 1}
+
+
+def test_status_is_appended_on_every_run(spark, tmp_path):
+    ts = dt.datetime(2016, 4, 1)
+    docs = docs_frame(spark, [
+        (1, "/filings/2016-04-01/a.xml", dt.date(2016, 4, 1), "a", "u", 200, ts, bytearray(DOC.format(cvr="1", amount="1").encode())),
+        (2, "/filings/2016-04-01/b.xml", dt.date(2016, 4, 1), "b", "u", 404, ts, None),
+    ])
+    path = str(tmp_path / "status")
+    convert.record_filing_status(spark, docs, path)
+    table = convert.record_filing_status(spark, docs, path)
+    assert sorted((r["doc_id"], r["outcome"]) for r in table.collect()) == [
+        (1, "ok"), (1, "ok"), (2, "not_found"), (2, "not_found")]
