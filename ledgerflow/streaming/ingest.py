@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import day_from_text
 from ledgerflow.operators import xbrl
-from ledgerflow.tables import materialize
+from ledgerflow.tables import materialize, remove_scratch, scratch_path
 
 FILING_DOCS_SCHEMA = (
     "doc_id bigint, path string, published_day date, filing_key string, url string, "
@@ -81,12 +81,15 @@ def run_incremental_ingest(spark: SparkSession, source: str, facts_path: str, st
     docs = reader.parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        shredded = materialize(xbrl.shred_documents(batch), f"ingest-batch-{batch_id}")
+        parsed_at = scratch_path(spark, f"ingest-batch-{batch_id}")
+        shredded = materialize(xbrl.shred_documents(batch), "", parsed_at)
         meta = batch.select("doc_id", "filing_key", "published_day", "path")
         facts = xbrl.converted_facts(shredded).join(meta, "doc_id")
         facts.write.mode("overwrite").parquet(f"{facts_path}/batch={batch_id}")
         status = xbrl.filing_status(shredded).join(meta, "doc_id")
         status.write.mode("overwrite").parquet(f"{status_path}/batch={batch_id}")
+        # Both sinks are committed; the parse of this batch was made by this run alone.
+        remove_scratch(spark, parsed_at)
 
     query = (
         docs.writeStream.option("checkpointLocation", checkpoint)
