@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables", help="folder holding <table>.parquet")
     run.add_argument("output", help="folder to write the result to")
     run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"])
+    run.add_argument("--master", help="Spark master when not run under spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -47,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"ledgerflow-{args.job}")
+    if args.master:
+        builder = builder.master(args.master)
+    spark = builder.getOrCreate()
     jobs[args.job](spark, args.tables).write.mode(args.mode).parquet(args.output)
     return 0
 

@@ -235,3 +235,17 @@ def test_status_is_appended_on_every_run(spark, tmp_path):
     table = convert.record_filing_status(spark, docs, path)
     assert sorted((r["doc_id"], r["outcome"]) for r in table.collect()) == [
         (1, "ok"), (1, "ok"), (2, "not_found"), (2, "not_found")]
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path, capsys):
+    import os
+
+    from ledgerflow.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "pivot_accounts\t" in listed and "latest_filing\t" in listed
+    out = str(tmp_path / "latest")
+    assert main(["run", "latest_filing", os.path.join(data_dir, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == acquire.ing.latest_filing(
+        spark.read.parquet(os.path.join(data_dir, "sf0.001", "filing_docs.parquet"))).count()
