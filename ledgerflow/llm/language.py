@@ -167,8 +167,9 @@ def detect_languages(documents: DataFrame, may_learn: Column) -> DataFrame:
     """
     labelled = documents.filter(may_learn & F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARACTERS))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE_PER_LANGUAGE)
-    rows = sample.select("text", "lang").collect()
+    ranked = labelled.select("doc_id", "lang", F.row_number().over(order).alias("n"))
+    sample = ranked.filter(F.col("n") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct()
+    rows = labelled.join(F.broadcast(sample), "doc_id", "left_semi").select("text", "lang").collect()
     rows = [row for row in rows if row["text"].split()]
     if not rows:
         return documents.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_words"))

@@ -14,8 +14,10 @@ Null and empty texts are documents of one end token. An empty table gives no pie
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +26,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.words import CACHED_WORDS, slices
+from ledgerflow.llm.words import Cache, slices
 from ledgerflow.tables import materialize
 
 SEQUENCE = 2048
 END_TOKEN = 1
+ENCODED_AT_ONCE = 10_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 SLOT = "of_length long, first long, last long, skip long, part long, sequence long, position long"
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary, task long, place long"
 
 
-class ChunkTokens(dict):
+# A stop or comma between a letter or digit and a blank is a token of its own.
+STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+
+
+class ChunkTokens(Cache):
     """Token ids, as little-endian 32-bit integers, of the parts between blanks."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -43,21 +50,34 @@ class ChunkTokens(dict):
         self.tokenizer = tokenizer
 
     def of(self, text: str) -> bytes:
-        """The ids of a text. The tokenizer drops white space, so parts can be encoded on their own."""
-        chunks = text.replace("\n", " ").split(" ")
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = list({c for c in chunks if c not in self})
-        for chunk, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[chunk] = np.array(encoded.ids, "<u4").tobytes()
+        """The ids of a text.
+
+        The tokenizer drops white space and case, so parts can be encoded on their
+        own, each spelling once; only its special tokens depend on case.
+        """
+        if "<|" not in text:
+            text = text.encode().lower().decode()
+        chunks = STOP.sub(r" \1", text).replace("\n", " ").split(" ")
+        new = self.missing(chunks)
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[start:start + ENCODED_AT_ONCE]
+            for chunk, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[chunk] = np.array(encoded.ids, "<u4").tobytes()
         return b"".join(map(self.__getitem__, chunks))
 
 
+@lru_cache(maxsize=1)
+def chunk_tokens(tokenizer: str) -> ChunkTokens:
+    """One for all tasks of a worker process, so that later tasks know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+    return ChunkTokens(Tokenizer.from_str(tokenizer))
+
+
 def _cut(tokenizer: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = ChunkTokens(Tokenizer.from_str(tokenizer))
+        tokens = chunk_tokens(tokenizer)
         task, places = TaskContext.get().partitionId(), Counter()
         for batch in slices(batches):
             rows = []

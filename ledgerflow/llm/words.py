@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 8 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -30,16 +30,29 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             start = end
 
 
-class WordCodes(dict):
-    """A 64-bit code for every word, the same in every process; forgets all words when full."""
+class Cache(dict):
+    """Remembers a value for each word; when full, it forgets the words not used of late."""
 
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
-        return code
+    def __init__(self) -> None:
+        super().__init__()
+        self.older: dict = {}
 
-    def of(self, words: list[bytes]) -> np.ndarray:
+    def missing(self, words: list) -> list:
+        """The distinct words that have no value yet."""
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
+        new = {word for word in words if word not in self}
+        known = [word for word in new if word in self.older]
+        self.update((word, self.older[word]) for word in known)
+        return list(new.difference(known))
+
+
+class WordCodes(Cache):
+    """A 64-bit code for every word, the same in every process."""
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        self.update((word, xxhash.xxh3_64_intdigest(word)) for word in self.missing(words))
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
