@@ -22,7 +22,7 @@ _ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_entity_id(c: Column | str) -> Column:
     """Company number with every space removed, read as a signed 64-bit integer."""
     compact = F.translate(_col(c), " ", "")
-    return F.when(compact.rlike("^[+-]?[0-9]+$"), compact.try_cast("bigint"))
+    return F.when(compact.rlike("^[+-]?[0-9]+\\z"), compact.try_cast("bigint"))
 
 
 def parse_date(c: Column | str) -> Column:

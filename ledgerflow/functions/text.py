@@ -78,7 +78,7 @@ def decode_char_refs(c: Column | str) -> Column:
     tokens = F.regexp_extract_all(c, F.lit("&#[0-9]+;|&|[^&]+"), 0)
 
     def decode_token(t: Column) -> Column:
-        digits = F.regexp_extract(t, "^&#([0-9]+);$", 1)
+        digits = F.regexp_extract(t, "^&#0*([0-9]+);$", 1)
         n = F.when(F.length(digits).between(1, 7), digits.try_cast("bigint"))
         valid = (n <= 1114111) & ~n.between(55296, 57343)
         return F.when(valid, _code_point_char(n)).otherwise(t)

@@ -18,7 +18,7 @@ from ledgerflow.functions import base_name, fact_file_name
 SCHEMA_LINK_PATTERN = (
     "xlink:href\\s*=\\s*(?:\"[^\"]*\\.xsd\"|'[^']*\\.xsd')"
 )
-_LINK_VALUE = "^xlink:href\\s*=\\s*[\"'](.*)[\"']$"
+_LINK_VALUE = "(?s)^xlink:href\\s*=\\s*[\"'](.*)[\"']$"
 _FROM_VERSION = "(?s)(?:^|/)([0-9]{8}(?:/.*)?)$"
 
 # Largest catalogue turned into a literal map; larger ones are joined.

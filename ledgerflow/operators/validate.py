@@ -14,7 +14,7 @@ from ledgerflow.functions import strip_unit_prefix
 from ledgerflow.operators.facts import distinct_rows
 
 GROUP_KEY = ["file", "context_ref", "unit_ref", "start", "end_instant"]
-_PLAIN_NUMBER = "^-?[0-9]+(\\.[0-9]+)?$"
+_PLAIN_NUMBER = "^-?[0-9]+(\\.[0-9]+)?\\z"
 AMOUNT = "decimal(38,6)"
 
 

@@ -10,6 +10,7 @@ writer commits them, so a retried task cannot leave half-written files.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 
@@ -43,7 +44,7 @@ def fetch_one(url: str | None, timeout: float) -> tuple[int | None, bytes | None
             return int(status), data
     except urllib.error.HTTPError as e:
         return int(e.code), None
-    except (urllib.error.URLError, OSError, ValueError):
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError):
         return None, None
 
 
