@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import chat, near_duplicates, packing, passages, pii, quality, url_filter
+from ledgerflow.llm import (
+    chat, decontamination, language_model, near_duplicates, packing, passages, pii, quality, url_filter,
+)
 
 DOCUMENTS = "doc_id long, text string, source string, lang string"
 
@@ -73,3 +77,41 @@ def test_url_rules_and_blocklist(spark):
     got = {r["page_id"]: (r["host"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages).collect()}
     assert got == {0: ("a.org", "org/", "allow"), 1: ("www.spam-farm.example.net", None, "block"),
                    2: ("a.com", "com/de/", "block"), 3: ("", None, "allow"), 4: ("", None, "allow")}
+
+
+def test_word_frequency_scores_equal_a_direct_count(spark):
+    texts = ["a b A c", None, "", " ".join(made_up(3, 400)), "a b A c", "unseen a", "b unknown"]
+    ids = [1, 2, 3, 4, 1, 5, None]  # an id may repeat or be missing
+    rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    learnt = [t for i, t in zip(ids, texts) if i != 5 and i is not None]
+    counts = Counter(w for t in learnt for w in [*(t or "").lower().split(), ""])
+    total, distinct = sum(counts.values()), len(counts)
+    want = []
+    for i, text in zip(ids, texts):
+        words = [*(text or "").lower().split(), ""]
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in words)
+        want.append((i or 0, len(words), sum(counts[w] > 0 for w in words), total, round(base, 6)))
+    scored = language_model.score_documents(rows, F.coalesce(F.col("doc_id") != 5, F.lit(False))).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6)) for r in scored) == sorted(want)
+    assert all(r["score"] < 0 for r in scored)
+    assert language_model.score_documents(rows.limit(0), F.lit(True)).count() == 0
+
+
+def test_benchmark_items_are_found_also_reworded(spark):
+    item, other = made_up(4, 40), made_up(5, 40)
+    reworded = [w if i % 8 else "changed" for i, w in enumerate(item)]
+    texts = [made_up(6, 300) + item + made_up(7, 90), made_up(8, 50) + reworded, made_up(9, 400), []]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)] + [(9, None)]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other)), (3, None), (4, "")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 1)}
+
+
+def test_repeats_with_changes_copies_and_missing_ids(spark):
+    passage = made_up(10, 70)
+    changed = [*passage[:30], "new", *passage[31:]]
+    rows = [(1, made_up(11, 90) + passage), (2, changed + made_up(12, 30)), (2, changed + made_up(12, 30)), (None, passage), (4, passage[:40])]
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in rows] + [(5, None)], "doc_id long, text string")
+    found = passages.find_repeats(documents).collect()
+    assert [(r["doc_id"], r["other_id"], r["start_word"], r["end_word"], r["other_start"]) for r in found] == [(2, 1, 0, 70, 90)]
+    assert passages.find_repeats(documents.limit(0)).count() == 0
