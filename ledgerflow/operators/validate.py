@@ -7,6 +7,8 @@ size; the fact side is only ever scanned and partially aggregated.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ledgerflow.operators.facts import distinct_rows
 GROUP_KEY = ["file", "context_ref", "unit_ref", "start", "end_instant"]
 _PLAIN_NUMBER = "^-?[0-9]+(\\.[0-9]+)?\\z"
 AMOUNT = "decimal(38,6)"
+MOST_PLACES, LEAST_PLACES = 6, -31
 
 
 def validate_units(fact_rows: DataFrame, unit_rules: DataFrame) -> DataFrame:
@@ -31,15 +34,17 @@ def validate_units(fact_rows: DataFrame, unit_rules: DataFrame) -> DataFrame:
 def round_half_away(x: Column, places: Column) -> Column:
     """x rounded half away from zero to ``places`` decimals; negative places round to tens and up.
 
-    Null places means exact. Works on decimals for any per-row number of
-    places, where Spark's round needs a constant scale.
+    Null places means exact. Amounts have six decimals and 32 digits before them, so
+    more places change nothing and fewer than -31 leave nothing. The remainder decides,
+    without a division that would round on its own. A result too large is null.
     """
-    p = F.least(F.greatest(places, F.lit(-30)), F.lit(6))
-    scale = F.pow(F.lit(10), F.abs(p)).cast("decimal(38,0)")
+    steps = F.array(*[F.lit(str(Decimal(1).scaleb(-p))).cast(AMOUNT) for p in range(MOST_PLACES, LEAST_PLACES - 1, -1)])
+    step = F.element_at(steps, F.lit(MOST_PLACES + 1) - F.greatest(F.least(places, F.lit(MOST_PLACES)), F.lit(LEAST_PLACES)))
     mag = F.abs(x)
-    up = F.floor(mag * scale + F.lit(0.5)) / scale
-    down = F.floor(mag / scale + F.lit(0.5)) * scale
-    rounded = F.when(p >= 0, up).otherwise(down).cast(AMOUNT)
+    rest = mag % step
+    down = (mag - rest).cast(AMOUNT)
+    rounded = F.when(rest >= step - rest, F.try_add(down, step)).otherwise(down).cast(AMOUNT)
+    rounded = F.when(places < LEAST_PLACES, F.lit(0).cast(AMOUNT)).otherwise(rounded)
     return F.when(places.isNull(), x).otherwise(F.when(x < 0, -rounded).otherwise(rounded))
 
 

@@ -384,18 +384,36 @@ def converted_facts(shredded: DataFrame) -> DataFrame:
     )
 
 
-def filing_status(shredded: DataFrame) -> DataFrame:
-    """One outcome per stored document: not_found, unreadable, unresolved or ok."""
-    unit_map = _unit_map(F.col("units"))
-    context_map = _context_map(F.col("contexts"))
+def _with_flagged_facts(shredded: DataFrame) -> DataFrame:
+    """Documents with their facts flagged where the document does not define a unit or context id.
+
+    The ids a document defines come out of a generator of one row, so they are put
+    together once for each document and not once for each fact.
+    """
+    def ids(entries: str, name: str) -> Column:
+        return F.map_from_entries(F.transform(entries, lambda e: F.struct(e[name], F.lit(True))))
 
-    def undefined(ref: Column, m: Column) -> Column:
-        return ref.isNotNull() & (ref != "") & ~F.map_contains_key(m, ref)
+    def undefined(ref: Column, defined: str) -> Column:
+        return ref.isNotNull() & (ref != "") & ~F.map_contains_key(F.col(defined), ref)
 
-    n_unresolved = F.size(
-        F.filter("facts", lambda f: undefined(f["unit_ref"], unit_map) | undefined(f["context_ref"], context_map))
+    defined = F.struct(ids("units", "unit_id").alias("unit_ids"), ids("contexts", "context_id").alias("context_ids"))
+    flagged = F.transform(
+        "facts",
+        lambda f: F.struct(
+            f["ordinal"].alias("ordinal"), f["name"].alias("name"),
+            f["unit_ref"].alias("unit_ref"), f["context_ref"].alias("context_ref"),
+            undefined(f["unit_ref"], "unit_ids").alias("bad_unit"),
+            undefined(f["context_ref"], "context_ids").alias("bad_context"),
+        ),
     )
-    status = shredded.select(
+    documents = shredded.select("doc_id", "has_content", "readable", "facts", F.inline(F.array(defined)))
+    return documents.select("doc_id", "has_content", "readable", flagged.alias("facts"))
+
+
+def filing_status(shredded: DataFrame) -> DataFrame:
+    """One outcome per stored document: not_found, unreadable, unresolved or ok."""
+    n_unresolved = F.size(F.filter("facts", lambda f: f["bad_unit"] | f["bad_context"]))
+    status = _with_flagged_facts(shredded).select(
         "doc_id", "has_content", "readable",
         F.when(F.col("readable"), F.size("facts")).otherwise(0).cast("int").alias("n_facts"),
         F.when(F.col("readable"), n_unresolved).otherwise(0).cast("int").alias("n_unresolved"),
@@ -428,22 +446,7 @@ def unresolved_references(shredded: DataFrame) -> DataFrame:
     ``missing`` is 'unit', 'context' or 'both'; the facts themselves stay in
     every other table, with null unit or context.
     """
-    unit_map = _unit_map(F.col("units"))
-    context_map = _context_map(F.col("contexts"))
-
-    def undefined(ref: Column, m: Column) -> Column:
-        return ref.isNotNull() & (ref != "") & ~F.map_contains_key(m, ref)
-
-    flagged = F.transform(
-        "facts",
-        lambda f: F.struct(
-            f["ordinal"].alias("ordinal"), f["name"].alias("name"),
-            f["unit_ref"].alias("unit_ref"), f["context_ref"].alias("context_ref"),
-            undefined(f["unit_ref"], unit_map).alias("bad_unit"),
-            undefined(f["context_ref"], context_map).alias("bad_context"),
-        ),
-    )
-    rows = shredded.where("readable").select("doc_id", F.inline(F.filter(flagged, lambda f: f["bad_unit"] | f["bad_context"])))
+    rows = _with_flagged_facts(shredded.where("readable")).select("doc_id", F.inline(F.filter("facts", lambda f: f["bad_unit"] | f["bad_context"])))
     missing = (
         F.when(F.col("bad_unit") & F.col("bad_context"), F.lit("both"))
         .when(F.col("bad_unit"), F.lit("unit"))

@@ -17,7 +17,7 @@ from ledgerflow.operators import ingest as ing
 from ledgerflow.operators import taxonomy as tax
 from ledgerflow.plans import sql as sq
 from ledgerflow.plans.sql import base_name, clean_taxonomy, leading_day
-from ledgerflow.tables import read_table
+from ledgerflow.tables import read_stored, read_table
 
 
 def _pubs(spark: SparkSession, root: str) -> DataFrame:
@@ -124,9 +124,8 @@ def acquire_job(spark: SparkSession, publications: DataFrame, store_path: str,
     from ledgerflow.sources.files import write_filings
     from ledgerflow.streaming.ingest import FILING_DOCS_SCHEMA
 
-    try:
-        stored = spark.read.parquet(store_path)
-    except Exception:
+    stored = read_stored(spark, store_path)
+    if stored is None:
         stored = spark.createDataFrame([], FILING_DOCS_SCHEMA)
     manifest = ing.acquire_filings(publications, stored, lo, hi)
     fetched = as_filing_docs(fetch_documents(manifest.where(F.col("url").isNotNull()), partitions))

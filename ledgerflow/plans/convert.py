@@ -16,7 +16,7 @@ from ledgerflow.operators import xbrl
 from ledgerflow.plans.sql import output_name
 from ledgerflow.sources import files as io
 from ledgerflow.sources.documents import document_text
-from ledgerflow.tables import materialize, read_table, scratch_path
+from ledgerflow.tables import materialize, read_stored, read_table, scratch_path
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -102,28 +102,26 @@ def convert_filings_job(spark: SparkSession, filing_docs: DataFrame, output_file
         docs = filing_docs
     else:
         pending = ing.pending_conversions(filing_docs, output_files).select("doc_id")
-        docs = filing_docs.join(pending, "doc_id", "left_semi").unionByName(
-            filing_docs.where(F.col("content").isNull())
-        )
-        done = _recorded_documents(spark, status_path)
-        if done is not None:
-            docs = docs.join(done, "doc_id", "left_anti")
+        fetched = filing_docs.where(F.col("content").isNotNull()).join(pending, "doc_id", "left_semi")
+        missing = filing_docs.where(F.col("content").isNull())
+        recorded = read_stored(spark, status_path)
+        if recorded is not None:
+            # A document once missing is converted when it was fetched after all.
+            fetched = fetched.join(recorded.where("outcome <> 'not_found'").select("doc_id"), "doc_id", "left_anti")
+            missing = missing.join(recorded.select("doc_id"), "doc_id", "left_anti")
+        docs = fetched.unionByName(missing)
     shredded = materialize(xbrl.shred_documents(docs), "parsed-filings")
     facts = xbrl.converted_facts(shredded)
+    stored = None if rebuild else read_stored(spark, facts_path)
+    if stored is not None:
+        # A run that stopped before it wrote its status rows left its facts behind.
+        facts = facts.join(stored.select("doc_id").distinct(), "doc_id", "left_anti")
     facts.write.mode("overwrite" if rebuild else "append").parquet(facts_path)
     status = xbrl.filing_status(shredded).withColumn("recorded_at", F.current_timestamp())
     status.write.mode("append").parquet(status_path)
     return status
 
 
-def _recorded_documents(spark: SparkSession, status_path: str) -> DataFrame | None:
-    """Documents that already have a status row, or None before the first run."""
-    try:
-        return spark.read.parquet(status_path).select("doc_id").distinct()
-    except Exception:
-        return None
-
-
 def detect_taxonomy(spark: SparkSession, root: str) -> DataFrame:
     """Every taxonomy schema link of each stored filing with its version."""
     return tax.detect_taxonomy(_texts(_docs(spark, root)))

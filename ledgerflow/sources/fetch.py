@@ -51,19 +51,17 @@ def fetch_one(url: str | None, timeout: float) -> tuple[int | None, bytes | None
 def _fetch_batches(timeout: float):
     def run(batches):
         for batch in batches:
-            rows = batch.to_pylist()
-            out = []
-            for r in rows:
+            for r in batch.to_pylist():
                 status, data = fetch_one(r["url"], timeout)
-                out.append({
+                # One row at a time, so that a task holds one document and not a whole batch.
+                yield pa.RecordBatch.from_pylist([{
                     "published_day": r["published_day"],
                     "filing_key": r["filing_key"],
                     "url": r["url"],
                     "status": status,
                     "fetched_at": dt.datetime.now(dt.timezone.utc),
                     "content": data,
-                })
-            yield pa.RecordBatch.from_pylist(out, schema=_ARROW)
+                }], schema=_ARROW)
 
     return run
 
@@ -80,8 +78,12 @@ def fetch_documents(manifest: DataFrame, partitions: int | None = None, timeout:
 
 
 def as_filing_docs(fetched: DataFrame) -> DataFrame:
-    """Fetched rows in the stored-filing layout, with a stable id and day path."""
-    suffix = F.when(F.col("url").endswith(".gz"), F.lit(".gz")).otherwise(F.lit(".xml"))
+    """Fetched rows in the stored-filing layout, with a stable id and day path.
+
+    The bytes tell whether a document is gzipped; urls often don't.
+    """
+    gzipped = F.hex(F.substring("content", 1, 2)) == "1F8B"
+    suffix = F.when(gzipped, F.lit(".gz")).otherwise(F.lit(".xml"))
     path = F.concat(F.lit("/filings/"), F.col("published_day").cast("string"), F.lit("/"), F.col("filing_key"), suffix)
     doc_id = F.xxhash64(F.col("published_day").cast("string"), F.col("filing_key"))
     return fetched.select(

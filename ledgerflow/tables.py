@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FACT_ROW_KEY = ["file", "line"]
@@ -68,6 +69,16 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     return df
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session uses for checkpoints."""
     folder = spark.conf.get("spark.checkpoint.dir", None)

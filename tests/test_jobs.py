@@ -12,7 +12,9 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerflow.operators import validate
 from ledgerflow.plans import analyse, clean, convert
 from tests.oracle import normalize
 
@@ -270,8 +272,6 @@ def test_validate_calculations_against_python(spark, data_dir, scale):
                 continue
             reported, places = values[parent]
             computed = sum(Decimal(int(w)) * v for w, v in parts)
-            if places is not None:
-                places = max(min(places, 6), -30)
             if py_round(reported, places) != py_round(computed, places):
                 want.add(key + (parent,))
     got = {(r["file"], r["context_ref"], r["unit_ref"], r["start"], r["end_instant"], r["parent"])
@@ -279,6 +279,14 @@ def test_validate_calculations_against_python(spark, data_dir, scale):
     assert got == want
 
 
+def test_rounding_is_exact(spark):
+    cases = [("1499999999", -9, "1000000000"), ("1499999.9", -6, "1000000"), ("1500000", -6, "2000000"), ("-0.5", 0, "-1"),
+             ("2.345", 2, "2.35"), ("1" + "0" * 27, 6, "1" + "0" * 27), ("7.5", None, "7.5"), ("7", -40, "0"), ("9" * 32, -31, None)]
+    rows = spark.createDataFrame([(x, p) for x, p, _ in cases], "x string, p int")
+    got = rows.select(validate.round_half_away(F.col("x").cast(validate.AMOUNT), F.col("p")).alias("r")).collect()
+    assert [r["r"] for r in got] == [want and Decimal(want) for *_, want in cases]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_nest_accounts_against_pandas(spark, data_dir, scale):
     root = root_of(data_dir, scale)

@@ -11,6 +11,7 @@ import gzip
 
 from ledgerflow.operators import ingest as ing
 from ledgerflow.plans import acquire, clean, convert
+from ledgerflow.sources import fetch
 from ledgerflow.sources import files as io
 from ledgerflow.streaming.ingest import FILING_DOCS_SCHEMA, PUBLICATIONS_SCHEMA
 
@@ -50,6 +51,41 @@ def test_convert_job_rerun_adds_nothing(spark, tmp_path):
     assert spark.read.parquet(facts).count() == 2
 
 
+def test_a_filing_fetched_late_is_converted_once(spark, tmp_path):
+    ts, day, key = dt.datetime(2016, 4, 1, 12, 0), dt.date(2016, 4, 1), "2015-01-0110000001"
+    content = bytearray(DOC.format(cvr="10000001", amount="5").encode())
+    missing = docs_frame(spark, [(1, f"/filings/{day}/{key}.xml", day, key, "u1", 404, ts, None)])
+    fetched = docs_frame(spark, [(1, f"/filings/{day}/{key}.xml", day, key, "u1", 200, ts, content)])
+    outputs = spark.createDataFrame([], "path string, length bigint, modified_at timestamp")
+    facts, status = str(tmp_path / "facts"), str(tmp_path / "status")
+    for docs in (missing, missing.unionByName(fetched), missing.unionByName(fetched)):
+        convert.convert_filings_job(spark, docs, outputs, facts, status)
+        assert spark.read.parquet(status).where("outcome = 'not_found'").count() == 1
+    assert spark.read.parquet(facts).count() == 1
+    # A run that stopped between its two writes left facts without a status row.
+    convert.convert_filings_job(spark, fetched, outputs, facts, str(tmp_path / "new-status"))
+    assert spark.read.parquet(facts).count() == 1
+
+
+def test_gzipped_bytes_name_the_file_whatever_the_url(spark, tmp_path):
+    packed = tmp_path / "a.xml"
+    packed.write_bytes(gzip.compress(DOC.format(cvr="10000001", amount="1").encode()))
+    urls = [f"file://{packed}", "http://host:abc/x.xml", None]
+    manifest = spark.createDataFrame([(dt.date(2016, 4, 1), f"k{i}", url) for i, url in enumerate(urls)],
+                                     "published_day date, filing_key string, url string")
+    got = {r["filing_key"]: (r["path"], r["status"]) for r in fetch.as_filing_docs(fetch.fetch_documents(manifest)).collect()}
+    assert got == {"k0": ("/filings/2016-04-01/k0.gz", 200), "k1": ("/filings/2016-04-01/k1.xml", None),
+                   "k2": ("/filings/2016-04-01/k2.xml", None)}
+
+
+def test_lists_of_other_days_stay(spark, tmp_path):
+    path = str(tmp_path / "lists")
+    for day in (1, 2):
+        links = spark.createDataFrame([(dt.date(2016, 4, day), f"f{day}", "20151001")], "published_day date, path string, version string")
+        io.write_taxonomy_list(links, path)
+    assert {r["path"] for r in io.read_written_taxonomy_list(spark, path).collect()} == {"f1", "f2"}
+
+
 def test_acquire_job_fetches_file_urls_once(spark, tmp_path):
     good = tmp_path / "a.xml"
     good.write_text(DOC.format(cvr="10000001", amount="1"))
