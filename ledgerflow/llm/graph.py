@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from ledgerflow.tables import materialize
 
 
+def _settled(ordered: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and none if it has larger ones."""
+    ends = ordered.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))).alias("e"))
+    nodes = ends.groupBy("e.node").agg(F.sum("e.smaller").alias("smaller"), F.max("e.larger").alias("larger"))
+    return nodes.agg(F.max(F.col("smaller") + F.col("larger") * F.least("smaller", F.lit(1)))).first()[0] in (None, 0, 1)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of an edge.
 
@@ -17,8 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     ordered = materialize(ordered, "edges")
-    state = None
-    while True:
+    while not _settled(ordered):
         both = ordered.unionByName(ordered.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -26,9 +34,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         ordered = materialize(small.select("e.a", "e.b").filter("a <> b").distinct(), "edges")
-        now = ordered.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
     roots = ordered.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return ordered.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

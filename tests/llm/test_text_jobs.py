@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    chat, decontamination, language_model, near_duplicates, packing, passages, pii, quality, url_filter,
+    chat, decontamination, graph, language_model, near_duplicates, packing, passages, pii, quality, url_filter,
 )
 
 DOCUMENTS = "doc_id long, text string, source string, lang string"
@@ -115,3 +115,39 @@ def test_repeats_with_changes_copies_and_missing_ids(spark):
     found = passages.find_repeats(documents).collect()
     assert [(r["doc_id"], r["other_id"], r["start_word"], r["end_word"], r["other_start"]) for r in found] == [(2, 1, 0, 70, 90)]
     assert passages.find_repeats(documents.limit(0)).count() == 0
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    chain = [(i, i + 1) for i in range(10, 30)]
+    edges = [*chain, (50, 40), (50, 41), (50, 42), (7, 7), (60, 61), (61, 62), (62, 60), (60, 61), (5, 70), (71, 70)]
+    found = {r["node"]: r["component"] for r in graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    want = {i: 10 for i in range(10, 31)} | {i: 40 for i in (40, 41, 42, 50)} | {i: 60 for i in (60, 61, 62)} | {i: 5 for i in (5, 70, 71)}
+    assert found == want
+    assert graph.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    rng, texts = random.Random(20), [made_up(21, 60)]
+    for _ in range(60):  # made-up versions drift apart word by word
+        words = list(rng.choice(texts))
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(len(words))] = rng.choice("xyz")
+        texts.append(words)
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in texts]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 75 * len(one | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.group_documents(rows).collect()}
+    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert near_duplicates.group_documents(rows.limit(0)).count() == 0
+
+
+def test_quality_of_repeated_rows_and_empty_tables(documents):
+    # Repeated rows keep their own verdicts; an empty table gives an empty result.
+    twice = documents.unionByName(documents)
+    assert quality.judge_documents(twice).count() == 12
+    assert quality.judge_documents(documents.limit(0)).count() == 0
