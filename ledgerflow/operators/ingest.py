@@ -250,13 +250,29 @@ def upsert_current_facts(fact_rows: DataFrame) -> DataFrame:
 def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a day's batch of fact rows into the stored current table by filing key.
 
-    For every filing key, the file with the latest (day, path) survives, so
-    merging is idempotent and order-independent: re-merging a batch, or an
-    older batch arriving late, changes nothing.
+    For every filing key, the file with the latest (day, path) survives with all
+    its rows, and a file that comes again replaces its earlier copy. So merging a
+    batch again, or an older batch that arrives late, changes nothing. ``change`` is
+    'new' or 'replaced' for rows of the batch and 'kept' for stored ones.
     """
-    cols = [c for c in stored.columns if c != "filing_key"]
-    combined = stored.select(*cols).unionByName(batch.select(*cols))
-    return upsert_current_facts(combined)
+    def version(file: str) -> "F.Column":
+        return F.struct(fact_file_day(F.col(file)).alias("day"), F.col(file).alias("file"))
+
+    held = stored.select("filing_key", F.col("file").alias("held")).distinct()
+    arriving = current_fact_files(batch).join(held, "filing_key", "left").where(
+        F.col("held").isNull() | (version("file") >= version("held"))
+    ).select("filing_key", "file", F.when(F.col("held").isNull(), "new").otherwise("replaced").alias("change"))
+    fields = [c for c in stored.columns if c not in ("filing_key", "change")]
+    incoming = batch.select(*fields).distinct().join(arriving, "file").select("filing_key", *fields, "change")
+    kept = stored.join(arriving.select("filing_key"), "filing_key", "left_anti")
+    return kept.select("filing_key", *fields, F.lit("kept").alias("change")).unionByName(incoming)
+
+
+def latest_update_day(fact_rows: DataFrame) -> DataFrame:
+    """One row: the latest ``day`` that brought a new version of a filing, else the latest day."""
+    files = fact_rows.select(fact_file_key(F.col("file")).alias("filing_key"), fact_file_day(F.col("file")).alias("day"))
+    spans = files.groupBy("filing_key").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    return spans.agg(F.coalesce(F.max(F.when(F.col("last") > F.col("first"), F.col("last"))), F.max("last")).alias("day"))
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A filing names its taxonomy through ``xlink:href`` links to ``.xsd`` files.
 The version is the first 8-digit path segment of a link; the catalogue maps
-known versions to local copies. The catalogue is a handful of versions, so
-it is turned into a literal map after a size check, and the per-document
-work stays inside each document's row with no shuffle of the text.
+known versions to local copies. The catalogue is one row per published version, so
+a subquery gathers it into one map, and the per-document work stays inside each
+document's row with no shuffle of the text.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ SCHEMA_LINK_PATTERN = (
 _LINK_VALUE = "(?s)^xlink:href\\s*=\\s*[\"'](.*)[\"']$"
 _FROM_VERSION = "(?s)(?:^|/)([0-9]{8}(?:/.*)?)$"
 
-# Largest catalogue turned into a literal map; larger ones are joined.
-CATALOGUE_MAP_LIMIT = 10_000
-
 
 def link_attributes(text: Column) -> Column:
     """The full ``xlink:href="...xsd"`` attribute texts of a document, in text order."""
@@ -62,33 +59,25 @@ def detect_taxonomy(texts: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_map(catalogue: DataFrame, limit: int = CATALOGUE_MAP_LIMIT) -> Column | None:
-    """The catalogue as a literal version -> folder map, or None when it is too large."""
-    rows = catalogue.select("taxonomy", "folder").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    pairs = {r["taxonomy"]: r["folder"] for r in rows if r["taxonomy"] is not None}
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in sorted(pairs.items()) for x in kv])
+def catalogue_map(catalogue: DataFrame) -> Column:
+    """The catalogue as one map from version to folder, read when the query runs."""
+    folders = catalogue.where(F.col("taxonomy").isNotNull()).groupBy("taxonomy").agg(F.max("folder").alias("folder"))
+    return folders.agg(F.map_from_entries(F.collect_list(F.struct("taxonomy", "folder")))).scalar()
 
 
-def rewrite_schema_refs(texts: DataFrame, catalogue: DataFrame, root: str = "",
-                        map_limit: int = CATALOGUE_MAP_LIMIT) -> DataFrame:
+def rewrite_schema_refs(texts: DataFrame, catalogue: DataFrame, root: str = "") -> DataFrame:
     """Each document's links to known versions pointed at the local copies.
 
     Only the attribute values of known links change; every other character
     stays. Result columns: doc_id, text, changed.
     """
-    folders = catalogue_map(catalogue, map_limit)
-    if folders is None:
-        return _rewrite_by_join(texts, catalogue, root)
+    texts = texts.withColumn("folders", catalogue_map(catalogue))
     attrs = F.array_distinct(link_attributes(F.col("text")))
 
     def replacement(attr: Column) -> Column:
         href = href_of(attr)
         tail = from_version(href)
-        folder = F.try_element_at(folders, F.substring(tail, 1, 8))
+        folder = F.try_element_at("folders", F.substring(tail, 1, 8))
         new_href = F.concat(F.lit(root), folder, F.lit("/"), tail)
         new_attr = F.concat(
             F.regexp_extract(attr, "^(xlink:href\\s*=\\s*[\"'])", 1), new_href,
@@ -101,29 +90,7 @@ def rewrite_schema_refs(texts: DataFrame, catalogue: DataFrame, root: str = "",
     return texts.select("doc_id", rewritten.alias("text"), (F.size(swaps) > 0).alias("changed"))
 
 
-def _rewrite_by_join(texts: DataFrame, catalogue: DataFrame, root: str) -> DataFrame:
-    """Rewrite through a join, for catalogues too large for a literal map."""
-    attrs = texts.select("doc_id", F.explode(F.array_distinct(link_attributes(F.col("text")))).alias("old"))
-    tail = from_version(href_of(F.col("old")))
-    keyed = attrs.select("doc_id", "old", tail.alias("tail"), F.substring(tail, 1, 8).alias("taxonomy"))
-    swaps = keyed.join(catalogue.select("taxonomy", "folder"), "taxonomy").select(
-        "doc_id",
-        F.struct(
-            "old",
-            F.concat(
-                F.regexp_extract("old", "^(xlink:href\\s*=\\s*[\"'])", 1),
-                F.lit(root), F.col("folder"), F.lit("/"), F.col("tail"), F.substring("old", -1, 1),
-            ).alias("new"),
-        ).alias("swap"),
-    ).groupBy("doc_id").agg(F.collect_list("swap").alias("swaps"))
-    joined = texts.join(swaps, "doc_id", "left")
-    swap_list = F.coalesce(F.col("swaps"), F.array().cast("array<struct<old:string,new:string>>"))
-    rewritten = F.aggregate(swap_list, F.col("text"), lambda acc, s: F.replace(acc, s["old"], s["new"]))
-    return joined.select("doc_id", rewritten.alias("text"), (F.size(swap_list) > 0).alias("changed"))
-
-
-def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep_text: bool = False,
-                    map_limit: int = CATALOGUE_MAP_LIMIT) -> DataFrame:
+def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep_text: bool = False) -> DataFrame:
     """The first schema link of each document, its version and its local target.
 
     ``texts`` has doc_id, published_day and text. Unknown versions keep a null
@@ -143,14 +110,8 @@ def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep
     if keep_text:
         cols.append("text")
     with_link = texts.select(*cols)
-    folders = catalogue_map(catalogue, map_limit)
-    if folders is not None:
-        folder = F.try_element_at(folders, F.col("version"))
-        looked_up = with_link.withColumn("folder", F.when(F.col("version").isNotNull(), folder))
-    else:
-        looked_up = with_link.join(
-            catalogue.select(F.col("taxonomy").alias("version"), "folder"), "version", "left"
-        )
+    folder = F.try_element_at(catalogue_map(catalogue), F.col("version"))
+    looked_up = with_link.withColumn("folder", F.when(F.col("version").isNotNull(), folder))
     local_href = F.when(
         F.col("folder").isNotNull(), F.concat(F.lit(root), F.col("folder"), F.lit("/"), F.col("tail"))
     )

@@ -15,7 +15,7 @@ from ledgerflow.operators import inference as inf
 from ledgerflow.operators import profile as prof
 from ledgerflow.plans.sql import DISTINCT_FACT_ROWS, ENTITY_ID, VALID_FACTS, boolean_like, danish_like, kind_target, strict_date, strict_like, value_kind
 from ledgerflow.sources.files import read_account_csv, write_account_csv
-from ledgerflow.tables import read_table, scratch_path
+from ledgerflow.tables import materialize, read_table, scratch_path
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -210,11 +210,11 @@ TYPE_ACCOUNTS_SQL = _PROFILE + f"SELECT name, len(types)::INT AS n_types, types,
 def apply_schema(spark: SparkSession, root: str) -> DataFrame:
     """Every account cell typed by its concept's inferred type.
 
-    The per-concept types (one row per concept) are broadcast into the cells
-    by the planner, so the cells are never shuffled for the lookup.
+    The pivot and the per-concept types are written once, so the pivot runs once and
+    the planner knows how small the types are when it joins them to the cells.
     """
-    accounts = pivot_accounts(spark, root)
-    return inf.apply_schema(accounts, inf.type_accounts(accounts))
+    accounts = materialize(pivot_accounts(spark, root), "accounts")
+    return inf.apply_schema(accounts, materialize(inf.type_accounts(accounts), "account-types"))
 
 
 APPLY_SCHEMA_SQL = _PROFILE + f"""
@@ -244,9 +244,12 @@ FROM (SELECT name, {kind_target('types')} AS target_type FROM t) WHERE target_ty
 
 def write_typed_accounts(spark: SparkSession, root: str, path: str) -> None:
     """Rewrite the wide table with every concept column cast to its target type."""
-    accounts = pivot_accounts(spark, root)
-    wide, columns = acc.wide_accounts(accounts)
-    typed = inf.cast_wide(wide, columns, inf.type_accounts(accounts))
+    accounts = materialize(pivot_accounts(spark, root), "accounts")
+    types = materialize(inf.type_accounts(accounts), "account-types")
+    # One row per concept: the columns of the wide table.
+    targets = {r["name"]: r["target_type"] for r in types.where("name IS NOT NULL").collect()}
+    targets = dict(sorted(targets.items()))
+    typed = inf.wide_typed(inf.apply_schema(accounts.where("name IS NOT NULL"), types), targets, acc.unique_column_names(list(targets)))
     write_account_csv(typed, path)
 
 

@@ -15,7 +15,7 @@ from ledgerflow.operators import ingest as ing
 from ledgerflow.operators import validate as val
 from ledgerflow.plans.sql import DISTINCT_FACT_ROWS, ENTITY_ID, UNICODE_SPACE, danish_number, encode_refs, normalized_facts, strict_date, value_kind
 from ledgerflow.sources import files as io
-from ledgerflow.tables import read_table, scratch_path
+from ledgerflow.tables import materialize, read_table, scratch_path
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -244,6 +244,42 @@ FROM {DISTINCT_FACT_ROWS} r JOIN c ON r.file = c.file AND c.rk = 1
 """
 
 
+def merge_current_facts_job(spark: SparkSession, stored_path: str, batch: DataFrame, merged_path: str) -> DataFrame:
+    """Merge a batch of fact rows into the table at ``stored_path`` and write the result to ``merged_path``.
+
+    The stored table stays as it was, so a run that stops halfway can simply be repeated.
+    """
+    return materialize(ing.merge_batch(spark.read.parquet(stored_path), batch), "merged-facts", merged_path)
+
+
+def merge_current_facts(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The stored current facts after one day's files were merged in twice.
+
+    ``change`` tells what the first merge did with a row; the second changes nothing.
+    """
+    facts = _facts(spark, root)
+    day = day or ing.latest_update_day(facts).first()["day"]
+    of_day = ing.fact_file_day(F.col("file")).eqNullSafe(F.lit(day))
+    stored, first, second = (scratch_path(spark, f"{name}-facts") for name in ("stored", "merged", "merged-again"))
+    ing.upsert_current_facts(facts.where(~of_day)).write.parquet(stored)
+    changes = merge_current_facts_job(spark, stored, facts.where(of_day), first).select("file", "line", "change")
+    again = merge_current_facts_job(spark, first, facts.where(of_day), second)
+    return again.drop("change").join(changes, ["file", "line"], "left").select(*again.columns)
+
+
+MERGE_CURRENT_FACTS_SQL = f"""
+WITH k AS (SELECT file, regexp_extract(file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/[^/]*$', 1) AS day,
+                  regexp_replace(regexp_extract(file, '([^/]*)$', 1), '\\.xml\\.csv$', '') AS filing_key
+           FROM (SELECT DISTINCT file FROM fact_rows)),
+s AS (SELECT filing_key, min(day) AS first, max(day) AS last FROM k GROUP BY 1),
+d AS (SELECT coalesce(max(last) FILTER (WHERE last > first), max(last)) AS day FROM s),
+o AS (SELECT DISTINCT filing_key FROM k WHERE day <> (SELECT day FROM d))
+SELECT u.*, CASE WHEN NOT contains(u.file, '/' || (SELECT day FROM d) || '/') THEN 'kept'
+                 WHEN u.filing_key IN (SELECT filing_key FROM o) THEN 'replaced' ELSE 'new' END AS change
+FROM ({UPSERT_CURRENT_FACTS_SQL}) u
+"""
+
+
 def write_fact_csv(spark: SparkSession, root: str) -> DataFrame:
     """Round trip of the fact rows through pipe-separated, fully quoted files."""
     path = scratch_path(spark, "fact-csv")

@@ -130,6 +130,10 @@ def test_merge_batch_is_idempotent_and_order_free(spark):
         return sorted((r["filing_key"], r["file"], r["line"], r["value"]) for r in df.collect())
 
     assert rows(once) == rows(twice) == rows(late)
+    assert {(r["filing_key"], r["change"]) for r in once.collect()} == {("2015-01-01A", "replaced"), ("2015-01-01B", "kept")}
+    # A corrected copy of a stored file replaces all its rows.
+    corrected = spark.createDataFrame([("/converted/2016-01-01/2015-01-01A.xml.csv", 2, "x", "A", None, None, None, "7")], cols)
+    assert [r["value"] for r in ing.merge_batch(stored, corrected).where("filing_key = '2015-01-01A'").collect()] == ["7"]
     assert rows(once) == [
         ("2015-01-01A", "/converted/2016-02-01/2015-01-01A.xml.csv", 2, "9"),
         ("2015-01-01B", "/converted/2016-01-01/2015-01-01B.xml.csv", 2, "3"),

@@ -153,22 +153,16 @@ def test_schema_links_and_relinking(spark):
     assert relinked[4]["href"] is None and not relinked[4]["known"]
 
 
-def test_catalogue_join_path_matches_map_path(spark, data_dir):
-    import os
-
-    from ledgerflow.plans.convert import _docs, _texts
-    from ledgerflow.tables import read_table
-
-    root = os.path.join(data_dir, "sf0.01")
-    texts = _texts(_docs(spark, root))
-    catalogue = read_table(spark, root, "taxonomy_catalogue")
-
-    def rows(df):
-        return sorted(tuple(r) for r in df.collect())
-
-    assert rows(tax.rewrite_schema_refs(texts, catalogue, "/t")) == rows(tax.rewrite_schema_refs(texts, catalogue, "/t", map_limit=0))
-    assert rows(tax.relink_taxonomy(texts, catalogue, "/t", keep_text=True)) == rows(
-        tax.relink_taxonomy(texts, catalogue, "/t", keep_text=True, map_limit=0))
+def test_links_are_found_in_a_large_catalogue(spark):
+    versions = [(str(20000000 + i), f"local{i}") for i in range(12_000)]
+    catalogue = spark.createDataFrame([*versions, versions[5], (None, "none")], "taxonomy string, folder string")
+    known, unknown = 'a <l xlink:href="http://h/20000005/ifrs/e.xsd"/> z', 'a <l xlink:href="http://h/30000000/e.xsd"/>'
+    texts = spark.createDataFrame([(1, None, known), (2, None, unknown), (3, None, "")], "doc_id long, published_day date, text string")
+    moved = 'a <l xlink:href="/t/local5/20000005/ifrs/e.xsd"/> z'
+    rewritten = {tuple(r) for r in tax.rewrite_schema_refs(texts, catalogue, "/t/").collect()}
+    assert rewritten == {(1, moved, True), (2, unknown, False), (3, "", False)}
+    relinked = {(r["doc_id"], r["known"], r["text"]) for r in tax.relink_taxonomy(texts, catalogue, "/t/", keep_text=True).collect()}
+    assert relinked == {(1, True, moved), (2, False, unknown), (3, False, "")}
 
 
 def test_nested_facts_keep_all_their_text():
