@@ -15,12 +15,12 @@ import urllib.error
 import urllib.request
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FETCHED_SCHEMA = (
     "published_day date, filing_key string, url string, status int, "
-    "fetched_at timestamp, content binary"
+    "fetched_at timestamp, content binary, error string"
 )
 
 _ARROW = pa.schema([
@@ -30,29 +30,30 @@ _ARROW = pa.schema([
     ("status", pa.int32()),
     ("fetched_at", pa.timestamp("us", tz="UTC")),
     ("content", pa.binary()),
+    ("error", pa.string()),
 ])
 
 
-def fetch_one(url: str | None, timeout: float) -> tuple[int | None, bytes | None]:
-    """(status, bytes) of one url; (None, None) when there is no response."""
+def fetch_one(url: str | None, timeout: float) -> tuple[int | None, bytes | None, str | None]:
+    """Status, bytes and error of one url; what does not apply is None."""
     if url is None:
-        return None, None
+        return None, None, None
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             data = resp.read()
             status = getattr(resp, "status", None) or 200
-            return int(status), data
+            return int(status), data, None
     except urllib.error.HTTPError as e:
-        return int(e.code), None
-    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError):
-        return None, None
+        return int(e.code), None, str(e)
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as e:
+        return None, None, f"{type(e).__name__}: {e}"
 
 
 def _fetch_batches(timeout: float):
     def run(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                status, data = fetch_one(r["url"], timeout)
+                status, data, error = fetch_one(r["url"], timeout)
                 # One row at a time, so that a task holds one document and not a whole batch.
                 yield pa.RecordBatch.from_pylist([{
                     "published_day": r["published_day"],
@@ -61,6 +62,7 @@ def _fetch_batches(timeout: float):
                     "status": status,
                     "fetched_at": dt.datetime.now(dt.timezone.utc),
                     "content": data,
+                    "error": error,
                 }], schema=_ARROW)
 
     return run
@@ -77,14 +79,22 @@ def fetch_documents(manifest: DataFrame, partitions: int | None = None, timeout:
     return m.mapInArrow(_fetch_batches(timeout), FETCHED_SCHEMA)
 
 
-def as_filing_docs(fetched: DataFrame) -> DataFrame:
-    """Fetched rows in the stored-filing layout, with a stable id and day path.
+def file_suffix(content: str = "content") -> Column:
+    """'.gz' for gzipped bytes, else '.xml': the bytes tell, urls often don't."""
+    gzipped = F.hex(F.substring(content, 1, 2)) == "1F8B"
+    return F.when(gzipped, F.lit(".gz")).otherwise(F.lit(".xml"))
 
-    The bytes tell whether a document is gzipped; urls often don't.
-    """
-    gzipped = F.hex(F.substring("content", 1, 2)) == "1F8B"
-    suffix = F.when(gzipped, F.lit(".gz")).otherwise(F.lit(".xml"))
-    path = F.concat(F.lit("/filings/"), F.col("published_day").cast("string"), F.lit("/"), F.col("filing_key"), suffix)
+
+def fetch_outcomes(fetched: DataFrame) -> DataFrame:
+    """Each fetched row with its outcome, 'fetched', 'failed' or 'no_url', and the suffix its file gets."""
+    outcome = F.when(F.col("url").isNull(), "no_url").when(F.col("content").isNull(), "failed").otherwise("fetched")
+    return fetched.select("published_day", "filing_key", outcome.alias("outcome"), F.when(
+        F.col("content").isNotNull(), file_suffix()).alias("suffix"), "content", "error")
+
+
+def as_filing_docs(fetched: DataFrame) -> DataFrame:
+    """Fetched rows in the stored-filing layout, with a stable id and day path."""
+    path = F.concat(F.lit("/filings/"), F.col("published_day").cast("string"), F.lit("/"), F.col("filing_key"), file_suffix())
     doc_id = F.xxhash64(F.col("published_day").cast("string"), F.col("filing_key"))
     return fetched.select(
         doc_id.alias("doc_id"), path.alias("path"), "published_day", "filing_key", "url", "status",
