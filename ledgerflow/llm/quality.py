@@ -1,10 +1,10 @@
 """Keep or reject documents by rules on their text and by how their host does on them.
 
-A document that is too short or mostly repeats itself fails on its own. Beyond
-that, every rule's failures are counted per host. A host with few documents says
-little by itself, so its failure rate is shrunk towards that of all hosts by a
-beta prior fitted to them. A host is rejected, with all its documents, when its
-shrunk rate says that most of what it publishes fails.
+A document that fails any rule is rejected on its own. Beyond that, every rule's
+failures are counted per host. A host with few documents says little by itself, so
+its failure rate is shrunk towards that of all hosts by a beta prior fitted to them.
+A host is rejected, with all its documents, when its shrunk rate says that most of
+what it publishes fails.
 
 Null and empty texts have no words and fail. Documents without a host form one
 host of their own, judged like the others. An empty table gives an empty result.
@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -109,14 +111,16 @@ def host_rates(measured: DataFrame) -> DataFrame:
 def judge_documents(documents: DataFrame) -> DataFrame:
     """The figures of every document with ``base_failed``, ``host_rate`` and ``kept``.
 
-    ``host_rate`` is the host's worst shrunk rate over the rules.
+    ``base_failed`` tells whether a document is too short or mostly repeats itself.
+    ``host_rate`` is the host's worst shrunk rate over the rules. Documents are kept
+    that fail no rule and whose host isn't rejected.
     """
     measured = materialize(measure_texts(documents), "text-counts")
     hosts = host_rates(measured).groupBy("source").agg(F.max("rate").alias("host_rate"))
     rules = rule_failures()
-    failed = rules["short"] | rules["repetitive"]
+    failed = reduce(or_, rules.values())
     return measured.alias("d").join(hosts.alias("h"), F.expr("d.source <=> h.source")).select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), "host_rate",
+        "doc_id", *COUNTS, (rules["short"] | rules["repetitive"]).alias("base_failed"), "host_rate",
         (~failed & (F.col("host_rate") <= MAX_HOST_RATE)).alias("kept"))
 
 

@@ -151,3 +151,14 @@ def test_quality_of_repeated_rows_and_empty_tables(documents):
     twice = documents.unionByName(documents)
     assert quality.judge_documents(twice).count() == 12
     assert quality.judge_documents(documents.limit(0)).count() == 0
+
+
+def test_junk_on_good_hosts_is_rejected(spark):
+    # Made-up junk: symbols between words, one line over and over, words run together.
+    lines = [" ".join(made_up(i, 12)) for i in range(40, 46)]
+    junk = ["# ".join(made_up(30, 90)), "\n".join([*lines, *lines[:1] * 3]), " ".join(w * 4 for w in made_up(31, 90))]
+    texts = junk + [" ".join(made_up(i, 90)) for i in range(50, 80)]
+    rows = spark.createDataFrame([(i, t, "host", "en") for i, t in enumerate(texts)], DOCUMENTS)
+    got = quality.judge_documents(rows).collect()
+    assert not any(r["base_failed"] for r in got)
+    assert {r["doc_id"] for r in got if not r["kept"]} == {0, 1, 2}
