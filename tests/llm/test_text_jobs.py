@@ -172,3 +172,10 @@ def test_repeat_of_lines_that_occur_first_elsewhere(spark):
     rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     found = passages.find_repeats(rows).collect()
     assert [(r["doc_id"], r["other_id"], r["start_word"], r["end_word"], r["other_start"]) for r in found] == [(6, 5, 0, 70, 60)]
+
+
+def test_repeats_around_other_text_are_found_apart(spark):
+    header, footer = made_up(130, 60), made_up(131, 60)
+    rows = [(i, " ".join(header + made_up(140 + i, 150) + footer)) for i in (1, 2)]
+    found = passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["other_id"], r["start_word"], r["end_word"]) for r in found) == [(2, 1, 0, 60), (2, 1, 210, 270)]
