@@ -179,3 +179,13 @@ def test_repeats_around_other_text_are_found_apart(spark):
     rows = [(i, " ".join(header + made_up(140 + i, 150) + footer)) for i in (1, 2)]
     found = passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["other_id"], r["start_word"], r["end_word"]) for r in found) == [(2, 1, 0, 60), (2, 1, 210, 270)]
+
+
+def test_plain_benchmark_item_between_rare_ones_is_found(spark):
+    rng, common = random.Random(150), made_up(151, 60)
+    before, plain, after = made_up(152, 42), common[:16], made_up(153, 40)
+    texts = [before + plain + after, *(rng.sample(common, 40) for _ in range(60))]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate([before, plain, after])], "item_id long, text string")
+    found = decontamination.find_leaks(rows, items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (0, 1), (0, 2)}
