@@ -165,13 +165,13 @@ def test_junk_on_good_hosts_is_rejected(spark):
 
 
 def test_repeat_of_lines_that_occur_first_elsewhere(spark):
-    lines = [made_up(i, 14) for i in range(90, 95)]
+    lines = [made_up(i, 30) for i in range(90, 92)]
     alone = [made_up(100 + i, 40) + line + made_up(110 + i, 40) for i, line in enumerate(lines)]
     passage = sum(lines, [])
     texts = [*alone, made_up(120, 60) + passage, passage + made_up(121, 60)]
     rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     found = passages.find_repeats(rows).collect()
-    assert [(r["doc_id"], r["other_id"], r["start_word"], r["end_word"], r["other_start"]) for r in found] == [(6, 5, 0, 70, 60)]
+    assert [(r["doc_id"], r["other_id"], r["start_word"], r["end_word"], r["other_start"]) for r in found] == [(3, 2, 0, 60, 60)]
 
 
 def test_repeats_around_other_text_are_found_apart(spark):
