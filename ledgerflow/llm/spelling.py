@@ -1,13 +1,12 @@
 """Group the words of a corpus that differ by one letter.
 
 Words are found as candidates through grams of variable length. A gram dictionary holds
-every longer gram that is frequent among the words; at each position a word is cut at
-the longest gram that the dictionary knows, or at two letters. Frequent beginnings
-thus lead to longer, rarer grams, and no list of words grows much longer than the others.
-No gram is longer than half its word. One changed letter can only touch the grams that were chosen by looking at
-it. These bounds are kept for every word: of two grams whose letters don't overlap, one
-stays the same in every partner. So it is enough to merge the lists of the two rarest such grams.
-Candidates are then compared letter by letter.
+every longer gram that is frequent among the words. From the beginning of each third of
+a word, the longest gram is taken that the dictionary knows, or two letters. Frequent
+beginnings thus lead to longer, rarer grams, and no list of words grows much longer than the
+others. A gram is chosen by the letters of its third alone, so one changed letter touches
+one of the three grams at most. The lists of the other two are merged: words that share both are
+compared letter by letter.
 
 A word is a run of Latin letters, with A to Z lower-cased. Each word is led to its usual
 form: the most frequent near word, if that is at least twice as frequent. Null texts hold no
@@ -73,37 +72,28 @@ def frequent_grams(words: DataFrame) -> dict[str, int]:
     return {row["gram"]: row["count"] for row in counted.collect()}
 
 
-def longest_gram(letters: int) -> int:
-    """Half of a word with both its ends marked, so that two grams always fit side by side."""
-    return min(LONGEST, (letters + 2) // 2)
+def gram_at(marked: str, start: int, end: int, grams: dict[str, int]) -> str:
+    """The longest known gram at ``start`` that doesn't reach beyond ``end``."""
+    stop = start + SHORTEST
+    while stop < end and marked[start:stop + 1] in grams:
+        stop += 1
+    return marked[start:stop]
 
 
-def cut_word(word: str, grams: dict[str, int], longest: int) -> tuple[list[str], list[int]]:
-    """The gram at every position of a word, and for each where the letters end that were looked at to choose it."""
+def gram_pairs(word: str, more: int, grams: dict[str, int]) -> list[str]:
+    """Pairs of a word's grams, named so that two words that differ by one letter share at least one.
+
+    With ``more`` 0 the partner has the same length. With ``more`` 1 it is a letter
+    shorter: the word is divided like the partner, and what follows the added letter lies one place on.
+    """
     marked = f"^{word}$"
-    size = len(marked)
-    chosen, seen = [], []
-    for at in range(size - 1):
-        end, last = at + SHORTEST, min(size, at + longest)
-        while end < last and marked[at:end + 1] in grams:
-            end += 1
-        chosen.append(marked[at:end])
-        seen.append(min(end + 1, at + longest, size))
-    return chosen, seen
-
-
-def rarest_pair(chosen: list[str], seen: list[int], grams: dict[str, int]) -> tuple[int, int]:
-    """The positions of the two rarest grams that no single changed letter can touch both."""
-    def places(at: int) -> int:
-        # A gram at the beginning or end of words stands in one place only, others in several.
-        return grams.get(chosen[at], 0) * (1 if at == 0 or chosen[at][-1] == "$" else 0.2)
-
-    rare = [places(at) for at in range(len(chosen))]
-    after = [len(chosen) - 1] * len(chosen)
-    for at in range(len(chosen) - 2, -1, -1):
-        after[at] = min(at, after[at + 1], key=rare.__getitem__)
-    first = min((at for at in range(len(chosen)) if seen[at] < len(chosen)), key=lambda at: rare[at] + rare[after[seen[at]]])
-    return first, after[seen[first]]
+    size = len(marked) - more
+    ends = [0, size // 3, 2 * size // 3, size]
+    first, second = gram_at(marked, 0, ends[1], grams), gram_at(marked, ends[1], ends[2], grams)
+    later, last = second, gram_at(marked, ends[2] + more, size + more, grams)
+    if more:
+        later = gram_at(marked, ends[1] + 1, ends[2] + 1, grams)
+    return [f"{size} {first} {second} ", f"{size} {first}  {last}", f"{size}  {later} {last}"]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -112,33 +102,20 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, shorter, rarest, letters = [], [], [], []
-            for word in batch.column("word").to_pylist():
-                longest, before = longest_gram(len(word)), longest_gram(len(word) - 1)
-                chosen, seen = cut_word(word, grams, longest)
-                own.append(chosen)
-                shorter.append(chosen if before == longest else cut_word(word, grams, before)[0])
-                rarest.append(rarest_pair(chosen, seen, grams))
-                letters.append(sum({1 << (ord(letter) % 63) for letter in word}))
-            texts = pa.list_(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array(own, texts), pa.array(shorter, texts), pa.array(rarest, pa.list_(pa.int32())),
-                 pa.array(letters, pa.int64())], names=["word", "own", "shorter", "rarest", "letters"])
-
-    cuts = materialize(words.select("word").mapInArrow(
-        cut, "word string, own array<string>, shorter array<string>, rarest array<int>, letters long"), "word-grams")
-    size = F.length("word")
-    # Each word is listed as words of its own length would cut it, and as words with a letter less would.
-    lists = cuts.select("word", "letters", size.alias("size"), F.lit(0).alias("more"), F.posexplode("own").alias("at", "gram")).unionByName(
-        cuts.select("word", "letters", (size - 1).alias("size"), F.lit(1).alias("more"), F.posexplode("shorter").alias("at", "gram")))
-    # In a word with a letter more, the gram stands at the same place or one place on.
-    places = F.array(*(F.struct(F.lit(more).alias("more"), (F.col("at") + later).alias("at")) for more, later in ((0, 0), (1, 0), (1, 1))))
-    asked = cuts.select(F.col("word").alias("a"), F.col("letters").alias("a_letters"), size.alias("size"), "own", F.explode("rarest").alias("at")).select(
-        "a", "a_letters", "size", F.get("own", F.col("at")).alias("gram"), F.explode(places).alias("p")).select("a", "a_letters", "size", "gram", "p.*")
-    met = asked.join(lists.withColumnRenamed("word", "b"), ["size", "more", "at", "gram"])
+            texts = batch.column("word").to_pylist()
+            letters = [sum({1 << (ord(letter) % 63) for letter in word}) for word in texts]
+            for more in (0, 1):
+                pairs = [gram_pairs(word, more, grams) for word in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("word"), pa.array(letters, pa.int64()), pa.array([more] * len(texts), pa.int32()),
+                     pa.array(pairs, pa.list_(pa.string()))], names=["word", "letters", "more", "pairs"])
+
+    cuts = materialize(words.select("word").mapInArrow(cut, "word string, letters long, more int, pairs array<string>"), "word-grams")
+    lists = cuts.select(F.col("word").alias("b"), F.col("letters").alias("b_letters"), "more", F.explode("pairs").alias("pair"))
+    asked = cuts.filter("more = 0").select(F.col("word").alias("a"), F.col("letters").alias("a_letters"), F.explode("pairs").alias("pair"))
     # One changed letter takes at most one kind of letter away and brings one in; few other candidates pass that.
-    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("letters"))) <= 2
-    return met.filter(alike & ((F.col("more") == 1) | (F.col("a") < F.col("b")))).filter(
+    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2
+    return asked.join(lists, "pair").filter(alike & ((F.col("more") == 1) | (F.col("a") < F.col("b")))).filter(
         F.levenshtein("a", "b", 1) == 1).select("a", "b").distinct()
 
 
