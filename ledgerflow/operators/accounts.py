@@ -49,6 +49,11 @@ def pivot_accounts(fact_rows: DataFrame) -> DataFrame:
     )
 
 
+def accounts_of_facts(facts: DataFrame) -> DataFrame:
+    """Largest value per company, namespace and concept, for facts taken from filings themselves."""
+    return facts.groupBy("entity_id", "namespace", "concept").agg(F.max("value").alias("value"))
+
+
 def pivot_accounts_by_period(fact_rows: DataFrame) -> DataFrame:
     """Largest cleaned value per company, period end and concept."""
     return (

@@ -27,7 +27,7 @@ def company_concepts(fact_rows: DataFrame) -> DataFrame:
     ).where(F.col("entity_id").isNotNull())
 
 
-def concept_coverage(fact_rows: DataFrame) -> DataFrame:
+def concept_coverage(pairs: DataFrame) -> DataFrame:
     """Companies per concept and the company total, in one pass over the facts.
 
     A rollup over the concept yields the per-concept distinct counts and,
@@ -38,8 +38,7 @@ def concept_coverage(fact_rows: DataFrame) -> DataFrame:
     the concept rows only, which are bounded by the number of concepts.
     """
     counts = (
-        company_concepts(fact_rows)
-        .rollup("name")
+        pairs.rollup("name")
         .agg(F.count_distinct("entity_id").alias("companies"), F.grouping_id().alias("level"))
     )
     everything = Window.partitionBy()
@@ -49,7 +48,7 @@ def concept_coverage(fact_rows: DataFrame) -> DataFrame:
 
 def feature_means(fact_rows: DataFrame) -> DataFrame:
     """Share of companies reporting each concept: the mean of its presence column."""
-    return concept_coverage(fact_rows).select(
+    return concept_coverage(company_concepts(fact_rows)).select(
         "name", (F.col("companies") / F.col("total")).cast("double").alias("mean")
     )
 
@@ -64,7 +63,12 @@ def _band(companies, total):
 
 def coverage_bands(fact_rows: DataFrame) -> DataFrame:
     """Each concept's mean and band; ``lowest`` marks the lowest non-empty band."""
-    banded = concept_coverage(fact_rows).select(
+    return pair_coverage_bands(company_concepts(fact_rows))
+
+
+def pair_coverage_bands(pairs: DataFrame) -> DataFrame:
+    """The coverage bands of (entity_id, name) pairs from any source."""
+    banded = concept_coverage(pairs).select(
         "name",
         (F.col("companies") / F.col("total")).cast("double").alias("mean"),
         _band(F.col("companies"), F.col("total")).alias("band"),

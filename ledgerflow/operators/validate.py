@@ -57,7 +57,8 @@ def validate_calculations(fact_rows: DataFrame, calc_rules: DataFrame) -> DataFr
 
     Facts are grouped by (file, context, unit, period); a concept with more
     than one distinct value in a group is skipped. Both sides are rounded
-    half away from zero to the total's stated decimals before comparing.
+    half away from zero to the total's stated decimals before comparing. A sum
+    too large for an amount is reported with null ``computed``.
     """
     usable = fact_rows.where(_dims_empty(F.col("dimensions")) & F.col("value").rlike(_PLAIN_NUMBER))
     rows = distinct_rows(
@@ -93,7 +94,7 @@ def validate_calculations(fact_rows: DataFrame, calc_rules: DataFrame) -> DataFr
         as_part.unionByName(as_total)
         .groupBy(*GROUP_KEY, "parent")
         .agg(
-            F.sum("part").cast(AMOUNT).alias("computed"),
+            F.try_sum("part").try_cast(AMOUNT).alias("computed"),
             F.count("part").alias("n_parts"),
             F.max("total").alias("reported"),
             F.count("total").alias("n_totals"),
@@ -104,4 +105,4 @@ def validate_calculations(fact_rows: DataFrame, calc_rules: DataFrame) -> DataFr
     mismatch = round_half_away(F.col("reported"), F.col("places")) != round_half_away(
         F.col("computed"), F.col("places")
     )
-    return joined.where(mismatch).select(*GROUP_KEY, "parent", "reported", "computed")
+    return joined.where(mismatch | F.col("computed").isNull()).select(*GROUP_KEY, "parent", "reported", "computed")

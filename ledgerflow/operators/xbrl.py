@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
+    drop_whitespace_runs,
     encode_char_refs,
     parse_date,
     parse_entity_id,
@@ -37,6 +38,7 @@ _XSI_NIL_PREFIXED = f"{XSI_NS}{_SEP}nil"
 
 FACT_TYPE = pa.struct([
     ("ordinal", pa.int32()),
+    ("namespace", pa.string()),
     ("name", pa.string()),
     ("context_ref", pa.string()),
     ("unit_ref", pa.string()),
@@ -68,7 +70,7 @@ SHRED_ARROW_SCHEMA = pa.schema([
 
 SHRED_SCHEMA = (
     "doc_id bigint, has_content boolean, readable boolean, error string, "
-    "facts array<struct<ordinal:int,name:string,context_ref:string,unit_ref:string,"
+    "facts array<struct<ordinal:int,namespace:string,name:string,context_ref:string,unit_ref:string,"
     "decimals:string,precision:string,lang:string,is_nil:boolean,value:string>>, "
     "contexts array<struct<context_id:string,identifier:string,scheme:string,"
     "start_text:string,end_text:string,dimensions:array<string>>>, "
@@ -113,6 +115,7 @@ class _Shredder:
                 nil = next((v for k, v in attrs.items() if k.startswith(_XSI_NIL_PREFIXED + _SEP)), None)
             fact = {
                 "ordinal": len(self.facts) + 1,
+                "namespace": uri,
                 "name": f"{prefix}:{local}" if prefix else local,
                 "context_ref": attrs.get("contextRef"),
                 "unit_ref": attrs.get("unitRef"),
@@ -278,7 +281,7 @@ def shred_documents(docs: DataFrame) -> DataFrame:
 
 def extract_facts(shredded: DataFrame) -> DataFrame:
     """One row per fact element of each readable document, in document order."""
-    return shredded.select("doc_id", F.inline("facts"))
+    return shredded.select("doc_id", F.inline("facts")).drop("namespace")
 
 
 def _context_row(c: Column) -> Column:
@@ -327,6 +330,7 @@ def resolved_facts(shredded: DataFrame) -> DataFrame:
         "facts",
         lambda f: F.struct(
             f["ordinal"].alias("ordinal"),
+            f["namespace"].alias("namespace"),
             f["name"].alias("name"),
             f["context_ref"].alias("context_ref"),
             f["unit_ref"].alias("unit_ref"),
@@ -384,6 +388,32 @@ def converted_facts(shredded: DataFrame) -> DataFrame:
     )
 
 
+def account_facts(shredded: DataFrame) -> DataFrame:
+    """Company, namespace, concept and cleaned value of every fact with a company number.
+
+    The concept is the element's local name. With its namespace it means the same in every
+    filing, whatever prefix the filer chose.
+    """
+    local = F.substring_index(F.col("name"), ":", -1)
+    return resolved_facts(shredded).select(
+        parse_entity_id("context.identifier").alias("entity_id"),
+        F.coalesce("namespace", F.lit("")).alias("namespace"),
+        encode_char_refs(local).alias("concept"),
+        drop_whitespace_runs(strip_markup(encode_char_refs("value"))).alias("value"),
+    ).where(F.col("entity_id").isNotNull())
+
+
+def newest_readable(shredded: DataFrame, filing_docs: DataFrame) -> DataFrame:
+    """The parsed documents that are the newest readable version of their filing.
+
+    An unreadable newer version doesn't hide a readable older one.
+    """
+    versions = filing_docs.select("doc_id", "filing_key", "published_day", "path")
+    readable = shredded.where("readable").select("doc_id").join(versions, "doc_id")
+    newest = readable.groupBy("filing_key").agg(F.max(F.struct("published_day", "path", "doc_id")).alias("newest"))
+    return shredded.join(newest.select("newest.doc_id"), "doc_id", "left_semi")
+
+
 def _with_flagged_facts(shredded: DataFrame) -> DataFrame:
     """Documents with their facts flagged where the document does not define a unit or context id.
 

@@ -103,7 +103,8 @@ def convert_filings_job(spark: SparkSession, filing_docs: DataFrame, output_file
     else:
         pending = ing.pending_conversions(filing_docs, output_files).select("doc_id")
         fetched = filing_docs.where(F.col("content").isNotNull()).join(pending, "doc_id", "left_semi")
-        missing = filing_docs.where(F.col("content").isNull())
+        # A fetch that failed before the document was stored after all says nothing any more.
+        missing = filing_docs.where(F.col("content").isNull()).join(fetched.select("doc_id"), "doc_id", "left_anti")
         recorded = read_stored(spark, status_path)
         if recorded is not None:
             # A document once missing is converted when it was fetched after all.
