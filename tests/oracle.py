@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "publications", "filing_docs", "fact_rows", "taxonomy_lists", "output_files",
     "taxonomy_catalogue", "unit_rules", "calc_rules", "embeddings",
+    "report_figures",
 ]
 
 
