@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.tables import materialize
+
 PERIOD = ["entity_id", "unit", "period_start", "period_end"]
 FIGURE = ["entity_id", "name", "unit", "period_start", "period_end"]
 REPORT_PERIOD = ["entity_id", "report_id", "unit", "period_start", "period_end"]
@@ -19,6 +21,10 @@ REPORT_PERIOD = ["entity_id", "report_id", "unit", "period_start", "period_end"]
 LEAST_REPORTS = 3
 LEAST_SHARE = 0.5
 TOTAL = "decimal(38,2)"
+AMOUNT = "decimal(38,6)"
+
+# Each measure with its numerator and its divisor.
+MEASURES = {"solvency": ("fsa:Equity", "fsa:Assets"), "margin": ("fsa:ProfitLoss", "fsa:Revenue")}
 
 
 def figures_as_of(figures: DataFrame) -> DataFrame:
@@ -146,3 +152,83 @@ def derived_totals(figures: DataFrame, calc_rules: DataFrame) -> DataFrame:
 
     filled = groups.select(*REPORT_PERIOD, F.explode(F.aggregate("rules", F.col("known"), derive)).alias("name", "total"))
     return filled.where("total.level > 0").select(*REPORT_PERIOD, "name", "total.value", "total.level")
+
+
+def latest_names(crosswalk: DataFrame) -> DataFrame:
+    """Every renamed concept with the last of its names, as ``name`` and ``concept``.
+
+    A new name is always younger than the old one, so renames form chains without circles. Each
+    pass doubles the distance that a name has been followed.
+    """
+    names = materialize(crosswalk.select(F.col("old_name").alias("name"), F.col("new_name").alias("concept")), "renamed-concepts")
+    while True:
+        onward = names.select(F.col("name").alias("concept"), F.col("concept").alias("next"))
+        followed = names.join(onward, "concept", "left")
+        if followed.where("next IS NOT NULL").isEmpty():
+            return names
+        names = materialize(followed.select("name", F.coalesce("next", "concept").alias("concept")), "renamed-concepts")
+
+
+def _rescaled(value: Column, power: Column) -> Column:
+    """``value`` divided by 1000 to the ``power``; null if the result has more than 32 digits before the point."""
+    step = F.concat(F.lit("1"), F.repeat(F.lit("000"), F.abs(power))).try_cast("decimal(38,0)")
+    return F.when(power > 0, F.try_divide(value, step)).when(power < 0, F.try_multiply(value, step)).otherwise(value).cast(AMOUNT)
+
+
+def account_series(figures: DataFrame) -> DataFrame:
+    """One comparable series per company and concept from the figures of all its reports.
+
+    Renamed concepts go by their last name, and reports in a wrong scale are put right. Where
+    several reports state a figure, the last published one counts.
+    """
+    figures = figures.where("value IS NOT NULL")
+    scales = scale_errors(figures).select("entity_id", "report_id", "power")
+    rows = figures.join(latest_names(concept_crosswalk(figures)), "name", "left").join(scales, ["entity_id", "report_id"], "left")
+    value = _rescaled(F.col("value").cast(AMOUNT), F.coalesce("power", F.lit(0)))
+    key = ["entity_id", "concept", "unit", "period_start", "period_end"]
+    # A report's own figures come together first, so that counting reports needs no list of them.
+    reports = rows.withColumn("concept", F.coalesce("concept", "name")).groupBy(*key, "report_id").agg(
+        F.max(F.struct("published_day", "report_id", "figure_id", value.alias("value"))).alias("last"))
+    return reports.groupBy(*key).agg(F.max("last").alias("last"), F.count(F.lit(1)).alias("reports")).select(
+        *key, "last.value", "last.report_id", "reports")
+
+
+def _standings(ratios: DataFrame) -> DataFrame:
+    """For each measure, year and ratio, the number of ``peers`` and how many of them are ``not_above`` it.
+
+    Equal ratios are counted together. They are then totalled in bands, about one per cent wide and
+    fewer than 20,000, so no task has to put all companies of a year in order.
+    """
+    size = F.abs("ratio").cast("double")
+    band = F.floor(F.signum(F.col("ratio").cast("double")) * F.log1p(size * 1000) * 100)
+    counts = ratios.groupBy("measure", "year", "ratio").agg(F.count(F.lit(1)).alias("rows")).withColumn("band", band)
+    year = Window.partitionBy("measure", "year")
+    bands = counts.groupBy("measure", "year", "band").agg(F.sum("rows").alias("in_band")).select(
+        "measure", "year", "band", F.sum("in_band").over(year).alias("peers"),
+        (F.sum("in_band").over(year.orderBy("band")) - F.col("in_band")).alias("below"))
+    within = F.sum("rows").over(Window.partitionBy("measure", "year", "band").orderBy("ratio"))
+    return counts.withColumn("within", within).join(bands, ["measure", "year", "band"]).select(
+        "measure", "year", "ratio", "peers", (F.col("below") + F.col("within")).alias("not_above"))
+
+
+def peer_benchmarks(series: DataFrame) -> DataFrame:
+    """Where each company stands among all companies, by measure and year.
+
+    ``series`` comes from ``account_series``. A company counts once per measure and year, with its
+    last period that gives a ratio. ``percentile`` is the share of companies whose ratio isn't above its own.
+    """
+    names = sorted({name for pair in MEASURES.values() for name in pair})
+    periods = series.where(F.col("concept").isin(names)).groupBy(*PERIOD).agg(
+        *(F.max(F.when(F.col("concept") == name, F.col("value"))).alias(name) for name in names))
+
+    def ratio(top: str, bottom: str) -> Column:
+        divisor = F.col(f"`{bottom}`")
+        return F.when(divisor > 0, F.try_divide(F.col(f"`{top}`"), divisor)).cast(AMOUNT)
+
+    measures = F.array(*(F.struct(F.lit(m).alias("measure"), ratio(*pair).alias("ratio")) for m, pair in MEASURES.items()))
+    found = periods.select(*PERIOD, F.inline(measures)).where("ratio IS NOT NULL")
+    order = F.struct((-F.unix_date("period_end")).alias("age"), "period_start", "unit", "ratio")
+    ratios = found.groupBy("entity_id", "measure", F.year("period_end").alias("year")).agg(F.min(order).alias("first")).select(
+        "entity_id", "measure", "year", "first.ratio")
+    return ratios.join(_standings(ratios), ["measure", "year", "ratio"]).select(
+        "entity_id", "measure", "year", "ratio", "peers", (F.col("not_above") / F.col("peers")).alias("percentile"))

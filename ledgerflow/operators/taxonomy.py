@@ -41,6 +41,11 @@ def _ifrs(tail: Column) -> Column:
     return F.when(tail.isNotNull(), F.substring(tail, 9, 6) == "/ifrs/")
 
 
+def taxonomy_version(text: Column) -> Column:
+    """The version that a document's first schema link names, or null."""
+    return F.substring(from_version(href_of(F.try_element_at(link_attributes(text), F.lit(1)))), 1, 8)
+
+
 def detect_taxonomy(texts: DataFrame) -> DataFrame:
     """Every schema link of each document with its version, IFRS flag and tail.
 

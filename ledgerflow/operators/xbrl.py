@@ -403,6 +403,38 @@ def account_facts(shredded: DataFrame) -> DataFrame:
     ).where(F.col("entity_id").isNotNull())
 
 
+# Sign, digits and decimals of a number that decimal(38,6) holds without rounding.
+_EXACT_NUMBER = "^\\s*([+-]?)0*([0-9]{1,32})(?:(\\.[0-9]{1,6})0*)?\\s*\\z"
+
+
+def figures_of_filings(shredded: DataFrame, versions: DataFrame) -> DataFrame:
+    """The numeric facts of every readable document, as typed figures.
+
+    ``versions`` has each document's ``doc_id``, ``published_day`` and ``taxonomy``. Facts with dimensions, and
+    those without a unit, a period or a company number, are left out. A name starts with the last part of its
+    namespace, so the filer's prefixes don't matter. ``shredded`` must be a stored table: the figures are
+    numbered in the order in which it is read.
+    """
+    value = F.concat(*(F.regexp_extract("value", _EXACT_NUMBER, group) for group in (1, 2, 3))).try_cast("decimal(38,6)")
+    local = F.substring_index("name", ":", -1)
+    space = F.when(F.col("namespace") != "", F.substring_index("namespace", "/", -1))
+    numbered = resolved_facts(shredded.where("readable")).withColumn("figure_id", F.monotonically_increasing_id())
+    figures = numbered.select(
+        "figure_id", "doc_id", "ordinal",
+        parse_entity_id("context.identifier").alias("entity_id"),
+        F.coalesce(F.concat(space, F.lit(":"), local), local).alias("name"),
+        strip_unit_prefix("unit").alias("unit"),
+        F.col("context.period_start").alias("period_start"),
+        F.col("context.period_end").alias("period_end"),
+        F.when(~F.col("is_nil"), value).alias("value"),
+        F.col("is_nil"), F.size("context.dimensions").alias("n_dimensions"),
+    ).where("unit IS NOT NULL AND period_end IS NOT NULL AND entity_id IS NOT NULL AND n_dimensions = 0 "
+            "AND (is_nil OR value IS NOT NULL)")
+    return figures.join(versions, "doc_id").select(
+        "figure_id", F.col("doc_id").alias("report_id"), "ordinal", "entity_id", "published_day",
+        F.coalesce("taxonomy", F.lit("")).alias("taxonomy"), "name", "unit", "period_start", "period_end", "value")
+
+
 def newest_readable(shredded: DataFrame, filing_docs: DataFrame) -> DataFrame:
     """The parsed documents that are the newest readable version of their filing.
 
