@@ -16,7 +16,6 @@ where nothing is labelled. Ties go to the language first in the alphabet.
 from __future__ import annotations
 
 import random
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,6 @@ STEPS = 15
 
 BUCKETS = 1 << 16
 WIDTH = 24
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -46,20 +44,24 @@ class Field:
     transitions: np.ndarray
 
 
-def word_features(words: list[bytes]) -> np.ndarray:
-    """Feature numbers, one row per lower-case word; 0 stands for none.
+def short_words(text: bytes) -> list[bytes]:
+    """The words of a text; one over WIDTH bytes, as in scripts without blanks, is cut into several."""
+    words = text.split()
+    if max(map(len, words), default=0) <= WIDTH:
+        return words
+    return [word[i:i + WIDTH] for word in words for i in range(0, len(word), WIDTH)]
 
-    Of a word over WIDTH bytes, the middle is left out.
-    """
-    short = [w if len(w) <= WIDTH else w[:WIDTH - 4] + w[-4:] for w in words]
-    size = np.fromiter(map(len, short), np.int64, len(short))
-    letters = np.array(short, f"S{WIDTH}").view(np.uint8).reshape(len(short), WIDTH).astype(np.uint64)
-    row = np.arange(len(short))
+
+def word_features(words: list[bytes]) -> np.ndarray:
+    """Feature numbers, one row per lower-case word of at most WIDTH bytes; 0 stands for none."""
+    size = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.array(words, f"S{WIDTH}").view(np.uint8).reshape(len(words), WIDTH).astype(np.uint64)
+    row = np.arange(len(words))
     tail = [np.where(size > i, letters[row, np.maximum(size - 1 - i, 0)], 0) for i in range(3)]
     code = lambda kind, *parts: sum((p << np.uint64(8 * i) for i, p in enumerate(parts)), np.uint64(kind << 32))
     grams = code(1, letters[:, :-2], letters[:, 1:-1], letters[:, 2:])
     grams[letters[:, 2:] == 0] = 0
-    whole = np.zeros(len(short), np.uint64)
+    whole = np.zeros(len(words), np.uint64)
     for i in range(WIDTH):
         whole = mix(whole ^ letters[:, i])
     single = [code(2, letters[:, 0]), code(3, letters[:, 0], letters[:, 1]), code(4, *letters[:, :3].T),
@@ -101,8 +103,8 @@ def fit_field(texts: list[str], languages: list[str]) -> Field:
     names = sorted(set(languages))
     lines = [(line, names.index(lang)) for text, lang in zip(texts, languages) for line in text.encode().lower().split(b"\n")]
     random.Random(0).shuffle(lines)
-    sizes = np.array([sum(len(line.split()) for line, _ in lines[i:i + LINES_PER_CHAIN]) for i in range(0, len(lines), LINES_PER_CHAIN)])
-    words = [(word, lang) for line, lang in lines for word in line.split()]
+    sizes = np.array([sum(len(short_words(line)) for line, _ in lines[i:i + LINES_PER_CHAIN]) for i in range(0, len(lines), LINES_PER_CHAIN)])
+    words = [(word, lang) for line, lang in lines for word in short_words(line)]
     number = {word: i for i, word in enumerate(dict.fromkeys(word for word, _ in words))}
     features = word_features(list(number))
     at = np.array([number[word] for word, _ in words])
@@ -142,8 +144,8 @@ def _label(field: Field) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WordScores()
         for batch in slices(batches):
-            texts = [text if text and LETTER.search(text) else "" for text in batch.column("text").to_pylist()]
-            split = [text.encode().lower().split() for text in texts]
+            texts = [text if text and any(map(str.isalpha, text)) else "" for text in batch.column("text").to_pylist()]
+            split = [short_words(text.encode().lower()) for text in texts]
             sizes = np.fromiter(map(len, split), np.int64, len(split))
             scores = cache.of([word for words in split for word in words], field.weights)
             marginals, _ = word_probabilities(scores, sizes, field.transitions)
@@ -160,7 +162,7 @@ def _label(field: Field) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def detect_languages(documents: DataFrame, may_learn: Column) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``n_words`` of every document.
+    """``doc_id``, ``lang_pred``, ``score`` and ``n_words`` of every document; a long word counts as several.
 
     The field learns from labelled documents for which ``may_learn`` holds, at most
     SAMPLE_PER_LANGUAGE each, of no more than SAMPLE_CHARACTERS.

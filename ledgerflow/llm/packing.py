@@ -17,7 +17,6 @@ import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,9 @@ SLOT = "of_length long, first long, last long, skip long, part long, sequence lo
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary, task long, place long"
 
 
-# A stop or comma between a letter or digit and a blank is a token of its own.
-STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+# A stop or comma between a letter or digit and a blank is a token of its own. In lower case, İ ends in
+# a combining mark, which is neither.
+STOP = re.compile(r"(?<=[^\W_İ])([.,])(?=[ \n])")
 
 
 class ChunkTokens(Cache):
@@ -66,11 +66,16 @@ class ChunkTokens(Cache):
         return b"".join(map(self.__getitem__, chunks))
 
 
-@lru_cache(maxsize=1)
+_in_use: dict[str, ChunkTokens] = {}
+
+
 def chunk_tokens(tokenizer: str) -> ChunkTokens:
     """One for all tasks of a worker process, so that later tasks know the words of earlier ones."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    return ChunkTokens(Tokenizer.from_str(tokenizer))
+    if tokenizer not in _in_use:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        _in_use.clear()
+        _in_use[tokenizer] = ChunkTokens(Tokenizer.from_str(tokenizer))
+    return _in_use[tokenizer]
 
 
 def _cut(tokenizer: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

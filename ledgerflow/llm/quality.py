@@ -3,8 +3,9 @@
 A document that fails any rule is rejected on its own. Beyond that, every rule's
 failures are counted per host. A host with few documents says little by itself, so
 its failure rate is shrunk towards that of all hosts by a beta prior fitted to them.
-A host is rejected, with all its documents, when its shrunk rate says that most of
-what it publishes fails.
+Where a host fails a rule much more often than hosts do on the whole, its documents are
+held to a stricter form of that rule. A host is rejected, with all its documents, when its
+shrunk rate says that most of what it publishes fails.
 
 Null and empty texts have no words and fail. Documents without a host form one
 host of their own, judged like the others. An empty table gives an empty result.
@@ -31,6 +32,10 @@ MAX_DUPLICATE_LINES = 0.3
 MEAN_WORD_LENGTH = (2.0, 15.0)
 MAX_HOST_RATE = 0.5
 
+# A host that fails a rule this many times as often as all hosts do has the rule's limit tightened by STRICTER.
+MUCH_MORE_OFTEN = 2.0
+STRICTER = 1.5
+
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 
@@ -73,20 +78,21 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(_measure, "doc_id long, source string, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
-def rule_failures() -> dict[str, F.Column]:
+def rule_failures(strictness: float = 1.0) -> dict[str, F.Column]:
     """Each rule as a condition that holds where a document fails it."""
     words = F.col("n_words")
+    shortest, longest = MEAN_WORD_LENGTH
     return {
-        "short": words < MIN_WORDS,
-        "repetitive": F.col("n_repeat_words") > MAX_REPEATED * words,
-        "symbols": F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * words,
-        "duplicate_lines": F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines"),
-        "word_length": ~F.col("word_chars").between(*(words * length for length in MEAN_WORD_LENGTH)),
+        "short": words < MIN_WORDS * strictness,
+        "repetitive": F.col("n_repeat_words") > MAX_REPEATED / strictness * words,
+        "symbols": F.col("n_symbols") > MAX_SYMBOLS_PER_WORD / strictness * words,
+        "duplicate_lines": F.col("n_dup_lines") > MAX_DUPLICATE_LINES / strictness * F.col("n_lines"),
+        "word_length": ~F.col("word_chars").between(words * shortest * strictness, words * longest / strictness),
     }
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Per host and rule, the failure rate shrunk by a beta prior.
+    """Per host and rule, the failure rate shrunk by a beta prior, and the ``mean`` rate of all documents.
 
     The prior has the mean and the spread of the hosts' own rates, less the
     spread that chance alone gives to hosts of their size.
@@ -105,7 +111,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
         F.col("spread") - even * F.col("chance"), F.lit(1e-9)) - 1))
     shrunk = (F.col("failures") + F.col("mean") * F.col("weight")) / (F.col("documents") + F.col("weight"))
     return long.join(F.broadcast(prior.withColumn("weight", weight)), "rule").select(
-        "source", "rule", "documents", shrunk.alias("rate"))
+        "source", "rule", "documents", "mean", shrunk.alias("rate"))
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -113,12 +119,15 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
     ``base_failed`` tells whether a document is too short or mostly repeats itself.
     ``host_rate`` is the host's worst shrunk rate over the rules. Documents are kept
-    that fail no rule and whose host isn't rejected.
+    that fail no rule, nor the stricter form of one that their host often fails, and whose host isn't rejected.
     """
     measured = materialize(measure_texts(documents), "text-counts")
-    hosts = host_rates(measured).groupBy("source").agg(F.max("rate").alias("host_rate"))
+    often = F.col("rate") > MUCH_MORE_OFTEN * F.col("mean")
+    hosts = host_rates(measured).groupBy("source").agg(
+        F.max("rate").alias("host_rate"), F.collect_set(F.when(often, F.col("rule"))).alias("often_failed"))
     rules = rule_failures()
-    failed = reduce(or_, rules.values())
+    strict = (F.array_contains("often_failed", rule) & fails for rule, fails in rule_failures(STRICTER).items())
+    failed = reduce(or_, [*rules.values(), *strict])
     return measured.alias("d").join(hosts.alias("h"), F.expr("d.source <=> h.source")).select(
         "doc_id", *COUNTS, (rules["short"] | rules["repetitive"]).alias("base_failed"), "host_rate",
         (~failed & (F.col("host_rate") <= MAX_HOST_RATE)).alias("kept"))
