@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and its result is
 written and read again before the next begins. All stages but the last return the
-columns of the documents.
+columns of the documents. Decisions are made for rows, not for ids: ids may be missing or
+repeat. A document that is null or empty fails the quality rules.
 """
 
 from __future__ import annotations
@@ -13,25 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontamination, near_duplicates, packing, pii, quality
+from ledgerflow.llm.rows import by_row, number_rows
 from ledgerflow.tables import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a rejected host."""
-    kept = quality.judge_documents(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = number_rows(docs)
+    kept = quality.judge_documents(by_row(rows)).filter("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
-    first = near_duplicates.group_documents(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates, the first in the table."""
+    rows = number_rows(docs)
+    first = near_duplicates.group_documents(by_row(rows)).filter("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = number_rows(docs)
+    leaks = decontamination.find_leaks(by_row(rows), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
