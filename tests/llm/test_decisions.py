@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerflow.llm import language, packing, pii, quality
+from ledgerflow.llm import language, language_model, packing, pii, quality
 from tests.llm.test_text_jobs import DOCUMENTS, made_up
 
 
@@ -82,3 +82,21 @@ def test_stages_decide_by_row(spark):
     distinct = corpus_pipeline.keep_distinct(spark, kept, "")
     assert sorted(r["text"] for r in distinct.collect()) == sorted([good, other, third])
     assert corpus_pipeline.keep_distinct(spark, docs.limit(0), "").isEmpty()
+
+
+def test_the_model_learns_word_order_from_all_tasks(spark):
+    # Made-up texts: words follow each other in a fixed order, from any start, so frequencies alone tell nothing.
+    words = [f"w{i}" for i in range(20)]
+    rows = [(i, " ".join(words[(i + k) % 20] for k in range(100 + i % 7))) for i in range(1200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    scored = language_model.score_documents(documents, F.col("doc_id") % 5 != 0).filter("doc_id % 5 = 0").agg(
+        F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert scored["score"] > 0.5 * scored["base"]
+
+
+def test_frequent_words_are_those_above_a_frequency(spark, monkeypatch):
+    counts = spark.createDataFrame([(f"w{i}".encode(), 2 ** (i % 10)) for i in range(100)], "word binary, n long")
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 35)
+    found = language_model.frequent_words(counts)
+    assert [n for _, n in found] == [512] * 10 + [256] * 10 + [128] * 10
+    assert language_model.frequent_words(counts.limit(0)) == []
