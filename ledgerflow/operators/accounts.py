@@ -166,8 +166,13 @@ def long_accounts(wide: DataFrame, column_concepts: dict[str, str], id_column: s
     )
 
 
-def preview_accounts(accounts: DataFrame, n: int = 10) -> DataFrame:
-    """Every cell of the n companies with the smallest company numbers."""
-    first = accounts.select("entity_id").distinct().orderBy("entity_id").limit(n)
+def preview_accounts(fact_rows: DataFrame, n: int = 10) -> DataFrame:
+    """Every account cell of the n companies with the smallest company numbers.
+
+    Only these companies' facts are pivoted; finding them reads the company column alone.
+    """
+    values = valid_fact_values(fact_rows, distinct=False)
+    first = values.select("entity_id").distinct().orderBy("entity_id").limit(n)
     # At most n rows, so the broadcast is bounded by the parameter.
-    return accounts.join(F.broadcast(first), "entity_id", "left_semi")
+    chosen = values.join(F.broadcast(first), "entity_id", "left_semi")
+    return chosen.groupBy(*ACCOUNT_KEY).agg(F.max("value").alias("value"))

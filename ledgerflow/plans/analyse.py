@@ -111,7 +111,7 @@ FROM e CROSS JOIN n LEFT JOIN v ON v.entity_id = e.entity_id AND v.name = n.name
 
 def preview_accounts(spark: SparkSession, root: str) -> DataFrame:
     """All account cells of the ten smallest company numbers."""
-    return acc.preview_accounts(pivot_accounts(spark, root), n=10)
+    return acc.preview_accounts(_facts(spark, root), n=10)
 
 
 PREVIEW_ACCOUNTS_SQL = f"""
