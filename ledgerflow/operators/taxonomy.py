@@ -95,13 +95,15 @@ def rewrite_schema_refs(texts: DataFrame, catalogue: DataFrame, root: str = "")
     return texts.select("doc_id", rewritten.alias("text"), (F.size(swaps) > 0).alias("changed"))
 
 
-def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep_text: bool = False) -> DataFrame:
+def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep_text: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """The first schema link of each document, its version and its local target.
 
     ``texts`` has doc_id, published_day and text. Unknown versions keep a null
     local_href and ``known`` false; a run never stops on them. With
     ``keep_text`` the result also holds the document with that first link's
     value replaced by local_href, spliced at its position, all else unchanged.
+    Columns of ``texts`` named in ``keep`` are passed on.
     """
     first = F.try_element_at(link_attributes(F.col("text")), F.lit(1))
     href = href_of(first)
@@ -110,7 +112,7 @@ def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep
     cols = [
         "doc_id", "published_day", F.when(first.isNotNull(), href).alias("href"),
         version.alias("version"), _ifrs(tail).alias("is_ifrs"), tail.alias("tail"),
-        first.alias("attr"),
+        first.alias("attr"), *keep,
     ]
     if keep_text:
         cols.append("text")
@@ -122,7 +124,7 @@ def relink_taxonomy(texts: DataFrame, catalogue: DataFrame, root: str = "", keep
     )
     out = [
         "doc_id", "published_day", "href", "version", "is_ifrs",
-        F.col("folder").isNotNull().alias("known"), local_href.alias("local_href"),
+        F.col("folder").isNotNull().alias("known"), local_href.alias("local_href"), *keep,
     ]
     if keep_text:
         attr = F.col("attr")

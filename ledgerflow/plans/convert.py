@@ -146,10 +146,8 @@ def relink_job(spark: SparkSession, filing_docs: DataFrame, catalogue: DataFrame
     under its publication day; writes 'path;version' lists per day; returns
     the documents whose version the catalogue does not know.
     """
-    texts = _texts(filing_docs)
     relinked = materialize(
-        tax.relink_taxonomy(texts, catalogue, root, keep_text=True).join(texts.select("doc_id", "path"), "doc_id"),
-        "relinked-filings",
+        tax.relink_taxonomy(_texts(filing_docs), catalogue, root, keep_text=True, keep=("path",)), "relinked-filings"
     )
     relinked.select("doc_id", "path", "published_day", "text").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("published_day").parquet(documents_path)
@@ -160,10 +158,9 @@ def relink_job(spark: SparkSession, filing_docs: DataFrame, catalogue: DataFrame
 def write_taxonomy_list(spark: SparkSession, root: str) -> DataFrame:
     """Round trip of the per-day 'path;version' lists of relinked documents."""
     docs = _docs(spark, root)
-    links = tax.relink_taxonomy(_texts(docs), read_table(spark, root, "taxonomy_catalogue"))
-    with_path = links.where(F.col("version").isNotNull()).join(docs.select("doc_id", "path"), "doc_id")
+    links = tax.relink_taxonomy(_texts(docs), read_table(spark, root, "taxonomy_catalogue"), keep=("path",))
     path = scratch_path(spark, "taxonomy-lists")
-    io.write_taxonomy_list(with_path, path)
+    io.write_taxonomy_list(links.where(F.col("version").isNotNull()), path)
     return io.read_written_taxonomy_list(spark, path)
 
 
