@@ -1,13 +1,11 @@
 """Find phrases whose words stand together far more often than chance, for each language.
 
-Phrases of two to five words are counted in two passes over the corpus, after the
-partition method for frequent sets. Each task first mines its share of the texts
-completely, at the share's part of the wanted count: a phrase that stays below that
-part in every share stays below the wanted count in total, so no frequent phrase is
-lost. The phrases found set bits of a filter of fixed size. The second pass counts all
-phrases with a set bit in all texts, and only their exact totals decide. In a corpus of
-very many shares a single occurrence reaches the share's part; the filter then lets more
-through and the second pass does more of the work, with the same result.
+A phrase cannot occur more often than its parts. So words are counted first, then pairs
+of frequent words, then longer phrases made of frequent pairs. These passes count codes of
+phrases, added up over the whole corpus, and the frequent ones set bits of a filter of
+fixed size. The last pass counts the phrases with a set bit themselves, and only their
+exact totals decide. Tasks work through their texts in small shares, so their memory
+doesn't grow with the corpus.
 
 Pieces end at punctuation and line breaks, and phrases never cross them. Null and empty
 texts hold no words, a null language is ``und``, and repeated rows count again. An empty
@@ -31,14 +29,18 @@ from ledgerflow.tables import materialize
 LONGEST = 5
 MIN_COUNT = 100
 BEST = 2000
-SHARE_BYTES = 64 << 20
-FILTER_BITS = 1 << 28
+SHARE_BYTES = 8 << 20
+FILTER_BITS = 1 << 27
+SPLIT_BYTES = 1 << 20
+ROWS_AT_ONCE = 1 << 16
+# The lengths that each pass adds to the filter, first and last.
+PASSES = ((1, 1), (2, 2), (3, LONGEST))
 
 # Ends a piece. The byte never occurs in UTF-8 text, so no word can hold it.
 END = b"\xff"
 ENDS = bytes.maketrans(b".,;:!?\n\v\f\r", END * 10)
 
-Keep = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Keep = Callable[[int, np.ndarray], np.ndarray]
 
 
 class _Numbers(dict):
@@ -60,8 +62,8 @@ class Share:
         words = marked.split()
         self.runs.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
 
-    def phrases(self, keep: Keep) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Phrases that ``keep`` accepts by count and code, one length after the other.
+    def phrases(self, keep: Keep, longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Phrases that ``keep`` accepts by length and code, one length after the other.
 
         Gives the length and, per phrase, one position, the count and the code. A longer
         phrase is looked at only where its beginning and its end were accepted.
@@ -70,7 +72,7 @@ class Share:
         word_codes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in self.numbers), np.uint64, len(self.numbers))
         codes = np.full(1, xxhash.xxh3_64_intdigest(self.lang.encode()), np.uint64)
         accepted = np.where(words > 0, 0, -1).astype(np.int32)
-        for length in range(1, LONGEST + 1):
+        for length in range(1, longest + 1):
             at = np.flatnonzero(accepted >= 0 if length == 1 else (accepted[:-1] >= 0) & (accepted[1:] >= 0))
             if len(at) == 0:
                 return
@@ -82,7 +84,7 @@ class Share:
             counts = np.diff(np.append(first, len(keys)))
             one = at[first]
             codes = mix(codes[accepted[one]] ^ word_codes[words[one + (length - 1)]]) + np.uint64(length)
-            kept = keep(counts, codes)
+            kept = keep(length, codes)
             number = np.where(kept, np.cumsum(kept) - 1, -1).astype(np.int32)
             accepted = np.full(len(words), -1, np.int32)
             accepted[at] = np.repeat(number, counts)
@@ -90,10 +92,10 @@ class Share:
             yield length, one[kept], counts[kept], codes
 
 
-def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[Share]]]:
-    """Cut a task's texts into shares of bounded size, each with its bytes and one part per language."""
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Share]]:
+    """Cut a task's texts into shares of bounded size, each with one part per language."""
     size, parts = 0, {}
-    for batch in slices(batches):
+    for batch in slices(batches, size=SPLIT_BYTES):
         texts = defaultdict(list)
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             if text:
@@ -102,30 +104,43 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[Share
         for lang, found in texts.items():
             parts.setdefault(lang, Share(lang)).add(found)
         if size >= SHARE_BYTES:
-            yield size, list(parts.values())
+            yield list(parts.values())
             size, parts = 0, {}
     if parts:
-        yield size, list(parts.values())
-
-
-def _frequent_bits(texts: DataFrame, min_count: int) -> np.ndarray:
-    """The filter: bits set by all phrases that are frequent in some share."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for size, parts in _shares(batches):
-            least = -(-min_count * size // total)
-            for part in parts:
-                for _, _, _, codes in part.phrases(lambda counts, _: counts >= least):
-                    yield pa.RecordBatch.from_arrays([pa.array((codes % np.uint64(FILTER_BITS)).view(np.int64))], names=["bit"])
-
-    # Spark numbers bits from 1 and buckets of 4096 bytes from 1; bits without a bucket stay unset.
-    found = texts.mapInArrow(mine, "bit long").groupBy(F.bitmap_bucket_number(F.col("bit") + 1).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit") + 1)).alias("bits"))
-    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for row in found.toLocalIterator():
-        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(-1)
+        yield list(parts.values())
+
+
+def _has_bit(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    bit = codes % np.uint64(FILTER_BITS)
+    return (bits[(bit >> np.uint64(3)).view(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def frequent_bits(texts: DataFrame, min_count: int) -> np.ndarray:
+    """The filter: a bit for the code of every phrase that occurs often enough in all texts together."""
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for first, last in PASSES:
+        def count(batches: Iterator[pa.RecordBatch], first: int = first, last: int = last) -> Iterator[pa.RecordBatch]:
+            def keep(length: int, codes: np.ndarray) -> np.ndarray:
+                return _has_bit(bits, codes) if length < first else np.ones(len(codes), bool)
+
+            for parts in _shares(batches):
+                for part in parts:
+                    for length, _, counts, codes in part.phrases(keep, last):
+                        for i in range(0, len(codes) if length >= first else 0, ROWS_AT_ONCE):
+                            yield pa.RecordBatch.from_arrays(
+                                [pa.array(codes[i:i + ROWS_AT_ONCE].view(np.int64)), pa.array(counts[i:i + ROWS_AT_ONCE])], names=["code", "a"])
+
+        frequent = texts.mapInArrow(count, "code long, a long").groupBy("code").agg(F.sum("a").alias("a")).filter(F.col("a") >= min_count)
+        # Spark numbers bits from 1 and buckets of 4096 bytes from 1; bits without a bucket stay unset.
+        bit = F.col("code").bitwiseAND(FILTER_BITS - 1) + 1
+        # Dealt by bucket first, so that each bucket's bits are put together only once.
+        dealt = frequent.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position")).repartition("bucket")
+        found = dealt.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits"))
+        added = bits.copy().reshape(-1, 4096)
+        for row in found.toLocalIterator():
+            added[row["bucket"] - 1] |= np.frombuffer(row["bits"], np.uint8)
+        bits = added.reshape(-1)
+    return bits
 
 
 def count_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -134,25 +149,22 @@ def count_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame
     Single words are included. The row of size 0 counts all words of its language.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    bits = _frequent_bits(texts, min_count)
+    bits = frequent_bits(texts, min_count)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def known(_, codes: np.ndarray) -> np.ndarray:
-            bit = codes % np.uint64(FILTER_BITS)
-            return (bits[(bit >> np.uint64(3)).view(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
         def rows(part: Share, phrases: list, size: int, counts) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([
                 pa.array([part.lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
                 pa.array([size] * len(phrases), pa.int32()), pa.array(counts, pa.int64())],
                 names=["lang", "phrase", "size", "a"])
 
-        for _, parts in _shares(batches):
+        for parts in _shares(batches):
             for part in parts:
                 names = list(part.numbers)
-                for size, at, counts, _ in part.phrases(known):
-                    words = part.words[at[:, None] + np.arange(size)].tolist()
-                    yield rows(part, [b" ".join([names[w] for w in phrase]) for phrase in words], size, counts)
+                for size, at, counts, _ in part.phrases(lambda _, codes: _has_bit(bits, codes)):
+                    for i in range(0, len(at), ROWS_AT_ONCE):
+                        words = part.words[at[i:i + ROWS_AT_ONCE, None] + np.arange(size)].tolist()
+                        yield rows(part, [b" ".join([names[w] for w in phrase]) for phrase in words], size, counts[i:i + ROWS_AT_ONCE])
                 yield rows(part, [b""], 0, [np.count_nonzero(part.words)])
 
     counted = texts.mapInArrow(count, "lang string, phrase string, size int, a long")

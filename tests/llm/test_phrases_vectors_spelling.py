@@ -55,6 +55,15 @@ def test_phrases(spark, monkeypatch, share_bytes):
     assert found == phrases_by_hand(rows, 12, 30)
 
 
+def test_rare_phrases_are_ruled_out_in_many_shares(spark, monkeypatch):
+    # Far more shares than the wanted count: what occurs once in a share may still be rare in total.
+    monkeypatch.setattr(phrases, "SHARE_BYTES", 20)
+    rows = [("en", f"value added tax {i} of {i + 1000}".encode()) for i in range(60)]
+    bits = phrases.frequent_bits(spark.createDataFrame(rows, "lang string, text binary").repartition(3), 12)
+    # value, added, tax, of, value added, added tax, value added tax
+    assert np.unpackbits(bits).sum() == 7
+
+
 def test_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], DOCS)).count() == 0
 
