@@ -27,6 +27,7 @@ from ledgerflow.functions import (
     strip_markup,
     strip_unit_prefix,
 )
+from ledgerflow.sources.documents import small_batches
 
 INSTANCE_NS = "http://www.xbrl.org/2003/instance"
 XSI_NS = "http://www.w3.org/2001/XMLSchema-instance"
@@ -249,25 +250,21 @@ def shred_bytes(path: str | None, content: bytes) -> dict:
     }
 
 
-def _shred_batches(batches, chunk: int = 64):
-    for batch in batches:
-        ids = batch.column("doc_id").to_pylist()
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for lo in range(0, len(ids), chunk):
-            rows = []
-            for doc_id, path, content in zip(ids[lo:lo + chunk], paths[lo:lo + chunk], contents[lo:lo + chunk]):
-                if content is None:
-                    rows.append({"doc_id": doc_id, "has_content": False, "readable": False,
-                                 "error": "not found", "facts": [], "contexts": [], "units": []})
-                    continue
-                out = shred_bytes(path, content)
-                rows.append({
-                    "doc_id": doc_id, "has_content": True, "readable": out["readable"],
-                    "error": out["error"], "facts": out.get("facts", []),
-                    "contexts": out.get("contexts", []), "units": out.get("units", []),
-                })
-            yield pa.RecordBatch.from_pylist(rows, schema=SHRED_ARROW_SCHEMA)
+def _shred_batches(batches):
+    for batch in small_batches(batches):
+        rows = []
+        for doc_id, path, content in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "path", "content"))):
+            if content is None:
+                rows.append({"doc_id": doc_id, "has_content": False, "readable": False,
+                             "error": "not found", "facts": [], "contexts": [], "units": []})
+                continue
+            out = shred_bytes(path, content)
+            rows.append({
+                "doc_id": doc_id, "has_content": True, "readable": out["readable"],
+                "error": out["error"], "facts": out.get("facts", []),
+                "contexts": out.get("contexts", []), "units": out.get("units", []),
+            })
+        yield pa.RecordBatch.from_pylist(rows, schema=SHRED_ARROW_SCHEMA)
 
 
 def shred_documents(docs: DataFrame) -> DataFrame:

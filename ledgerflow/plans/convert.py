@@ -15,7 +15,7 @@ from ledgerflow.operators import taxonomy as tax
 from ledgerflow.operators import xbrl
 from ledgerflow.plans.sql import output_name
 from ledgerflow.sources import files as io
-from ledgerflow.sources.documents import document_text
+from ledgerflow.sources.documents import with_text
 from ledgerflow.tables import materialize, read_stored, read_table, scratch_path
 
 
@@ -28,9 +28,7 @@ def _shredded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    stored = docs.where(F.col("content").isNotNull())
-    return stored.select("doc_id", "published_day", "path",
-                         document_text("path", "content").alias("text"))
+    return with_text(docs.where(F.col("content").isNotNull()), "doc_id", "published_day", "path")
 
 
 def extract_facts(spark: SparkSession, root: str) -> DataFrame:
