@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerflow import functions as fn
+from ledgerflow.functions.parse import classify_value
 
 
 def one(spark, expr, value, schema="s string"):
@@ -202,3 +203,9 @@ def test_no_python_in_column_functions(spark):
         fn.split_dimensions("s"), fn.strip_markup("s"),
     )._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_classify_value_parses_each_cell_once(spark):
+    cells = spark.createDataFrame([("1.234,5",)], "value string").select(classify_value("value").alias("c")).select("c.*")
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(value") == 1
