@@ -100,3 +100,24 @@ def test_frequent_words_are_those_above_a_frequency(spark, monkeypatch):
     found = language_model.frequent_words(counts)
     assert [n for _, n in found] == [512] * 10 + [256] * 10 + [128] * 10
     assert language_model.frequent_words(counts.limit(0)) == []
+
+
+def test_secrets_are_learned_from_all_spans(spark, monkeypatch):
+    read = []
+
+    class Trees:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, examples):
+            read.append(examples.count())
+            raise StopIteration
+
+    monkeypatch.setattr(pii, "GBTClassifier", Trees)
+    # Made-up codes, half of them assigned to a name.
+    spans = spark.range(30_000).selectExpr(
+        "id AS row", "id AS doc_id", "'secret' AS kind", "if(id % 2 = 0, 'token=', 'x ') AS before",
+        "concat('abcdefghijkl', id + 100000) AS found", "0L AS start", "18L AS end", "true AS valid")
+    with pytest.raises(StopIteration):
+        pii._score(spans)
+    assert read[0] > 22_000
