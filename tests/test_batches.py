@@ -13,7 +13,7 @@ from ledgerflow.operators import xbrl
 from ledgerflow.plans import convert, reports
 from ledgerflow.sources import documents
 
-JOBS = [convert.rewrite_schema_refs, convert.relink_taxonomy]
+JOBS = [convert.rewrite_schema_refs, convert.relink_taxonomy, reports.figures_from_filings]
 
 
 def peak_bytes(job) -> int:
