@@ -236,6 +236,21 @@ def test_fact_csv_writer_joins_dimension_arrays(spark, tmp_path):
     assert back["dimensions"] == "a:X,b:Y" and back["line"] == 2 and back["file"] == row[0]
 
 
+def test_many_fact_files_share_folders_and_tasks(spark, tmp_path):
+    from ledgerflow.tables import FACT_CSV_FIELDS
+
+    fields = ", ".join(f"{c} string" for c, _ in FACT_CSV_FIELDS)
+    rows = [(f"/æ b/{i % 300}+%.csv", 2 + i // 300, f'"{i}"|', *[" x\r\ny\t"] * 10) for i in range(600)]
+    out = tmp_path / "out"
+    for part in (rows[:1], rows):
+        io.write_fact_csv(spark.createDataFrame(part[::-1], f"file string, line bigint, {fields}"), str(out))
+    files = [path for path in out.rglob("file=*") if path.is_file()]
+    assert len(files) == 300 and len({path.parent for path in files}) < 256
+    back = io.read_written_fact_csv(spark, str(out))
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    assert io.few_tasks(spark.range(0, 5000, 1, 5000)).rdd.getNumPartitions() <= io.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_rewriting_one_day_keeps_the_others(spark, tmp_path):
     ts = dt.datetime(2016, 4, 1)
     first = docs_frame(spark, [
