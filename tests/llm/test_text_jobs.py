@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,26 @@ def test_benchmark_items_are_found_also_reworded(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 1)}
 
 
+def test_the_space_of_passages_takes_in_every_document(spark, monkeypatch):
+    seen, fit = [], decontamination.fit_space
+
+    def watched(texts, terms, weights, rank):
+        seen.append(texts.count())
+        space = fit(texts, terms, weights, rank)
+        at = [[terms[w] for w in r["text"].split() if w in terms] for r in texts.collect()]
+        passages_of = np.array([np.bincount(a[i:i + 48], minlength=len(terms)) for a in at for i in range(0, len(a), 48)]) * weights
+        main = np.linalg.svd(passages_of, full_matrices=False)[2][:3]
+        assert np.allclose(main @ space @ space.T, main, atol=1e-2)
+        return space
+
+    monkeypatch.setattr(decontamination, "fit_space", watched)
+    item = made_up(4, 40)
+    rows = [(i, " ".join(item[i % 7:i % 7 + i % 30])) for i in range(2500)] + [(2500, " ".join(item))]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).count() > 0
+    assert seen == [2502]
+
+
 def test_repeats_with_changes_copies_and_missing_ids(spark):
     passage = made_up(10, 70)
     changed = [*passage[:30], "new", *passage[31:]]
