@@ -7,10 +7,9 @@ all words of all lengths add up to one. Scoring runs documents side by side in w
 of steps and carries their states from window to window, so every word is scored with
 all that precede it.
 
-The model starts from the word frequencies of all learning documents. A fixed share of
-these documents, or MIN_LEARNING of them where that is more, then trains it by truncated
-backpropagation. They are whole and of any length, and grow in number with the corpus. Each task trains a copy on its own part of
-them; after each round the copies are averaged by the number of words they have read.
+The model starts from the word frequencies of all learning documents. All of them then
+train it by truncated backpropagation, each in one of the rounds. Each task trains a copy on its own part of
+a round's documents; after the round the copies are averaged by the number of words they have read.
 
 Word counts cover all training documents. Those of rare words are joined, never held
 in memory. Null and empty texts consist of the end token alone. Repeated rows are scored
@@ -34,10 +33,10 @@ from ledgerflow.tables import materialize
 END = b""  # no word is empty
 CLASS_WORDS, CLASSES = 48, 48
 COMMON_WORDS = 50_000
-STATE, LANES, WINDOW = 24, 32, 16
-LEARNING_SHARE, MIN_LEARNING = 0.05, 1_000
-TASK_WORDS = 250_000  # a task with fewer words changes its copy of the model too little
-RATES = (0.01, 0.005, 0.0025)  # one for each round, which has documents of its own
+STATE, WINDOW = 24, 16
+LANES, WINDOWS_A_LANE = (32, 256), 16  # few lanes for little text, so that it still gives many updates
+TASK_WORDS = 1_000_000  # a task with fewer words changes its copy of the model too little
+RATES = (0.03, 0.015, 0.005)  # one for each round, which has documents of its own
 WORDS_AT_ONCE = 1 << 16
 WEIGHTS = "task long, weights binary, words long"
 
@@ -128,7 +127,8 @@ class RecurrentModel:
 
         ``moments`` holds the running means of slopes and of their squares for each update so far.
         """
-        lanes = min(LANES, (len(ids) - 1) // WINDOW)
+        fewest, most = LANES
+        lanes = min(max(fewest, min(most, len(ids) // (WINDOW * WINDOWS_A_LANE))), (len(ids) - 1) // WINDOW)
         if lanes < 1:
             return
         length = (len(ids) - 1) // lanes
@@ -147,16 +147,20 @@ class RecurrentModel:
                 tape.append(kept)
                 states.append(state)
             backs = self.output(np.concatenate(states), targets[t:t + WINDOW].ravel(), slopes)[1].reshape(WINDOW, lanes, STATE)
-            carried = np.zeros_like(state)
+            carried, own = np.zeros_like(state), []
             for (at, old, past, keep, reset, new), back in zip(tape[::-1], backs[::-1]):
                 carried = carried + back
                 raw_new = carried * (1 - keep) * (1 - new ** 2)
                 raw_keep = carried * (old - new) * keep * (1 - keep)
                 raw_reset = raw_new * past[:, 2 * STATE:] * reset * (1 - reset)
-                np.add.at(slopes["E"], at, np.hstack([raw_keep, raw_reset, raw_new]))
+                own.append(np.hstack([raw_keep, raw_reset, raw_new]))
                 inner = np.hstack([raw_keep, raw_reset, raw_new * reset])
                 slopes["U"] += old.T @ inner
                 carried = np.where((at == end)[:, None], 0, carried * keep + inner @ self.p["U"].T)
+            read = inputs[t:t + WINDOW][::-1].ravel()
+            order = np.argsort(read, kind="stable")
+            used, firsts = np.unique(read[order], return_index=True)
+            slopes["E"][used] = np.add.reduceat(np.concatenate(own)[order], firsts, axis=0)
             for k, slope in slopes.items():
                 slope /= lanes * WINDOW
                 first[k] += 0.1 * (slope - first[k])
@@ -220,22 +224,22 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _weights_batch(0, total, words)
 
 
-def train_model(model: RecurrentModel, number: dict[bytes, int], learnt: DataFrame, documents: int, tokens: int) -> None:
-    """Train on a share of the ``learnt`` documents, which have ``tokens`` tokens in all.
+def train_model(model: RecurrentModel, number: dict[bytes, int], learnt: DataFrame, tokens: int) -> int:
+    """Train on all ``learnt`` documents, which have ``tokens`` tokens; returns how many were read.
 
     The driver reads at most one sum of weights per shuffle partition.
     """
-    share = min(1.0, max(LEARNING_SHARE, MIN_LEARNING / max(documents, 1)))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) * (len(RATES) / share / (1 << 20))
-    chosen = materialize(learnt.select("text", F.floor(draw).alias("round")).filter(F.col("round") < len(RATES)), "learning-documents")
-    tasks = int(tokens * share / len(RATES) / TASK_WORDS) + 1
+    turn, seen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(len(RATES))), 0
+    tasks = int(tokens / len(RATES) / TASK_WORDS) + 1
     for i, rate in enumerate(RATES):
-        copies = chosen.filter(F.col("round") == i).select("text").coalesce(tasks).mapInArrow(_learn(model, number, rate), WEIGHTS)
+        copies = learnt.filter(turn == i).select("text").coalesce(tasks).mapInArrow(_learn(model, number, rate), WEIGHTS)
         total, words = np.zeros(1), 0
         for row in copies.repartition("task").mapInArrow(_add, WEIGHTS).toLocalIterator():
             total, words = total + np.frombuffer(row["weights"]), words + row["words"]
         if words:
             model.weights = total / words
+        seen += words
+    return seen
 
 
 def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
@@ -284,7 +288,7 @@ def score_documents(documents: DataFrame, may_learn: Column) -> DataFrame:
     named = weight[:CLASSES * CLASS_WORDS]
     rest_mass = mass - named.sum()
     model = RecurrentModel(np.append(named, rest_mass))
-    train_model(model, number, learnt, dict(common).get(END, 0), tokens)
+    train_model(model, number, learnt, tokens)
     scored = texts.select("doc_id", "text").mapInArrow(
         _score(model, number, base), "doc_id long, n_tokens long, known long, rest long, model double, base double, base_frequent double, rare array<binary>")
     # Ids may repeat or be null, so rare words find back to their text by a number of its own.

@@ -128,6 +128,13 @@ def test_the_space_of_passages_takes_in_every_document(spark, monkeypatch):
     assert seen == [2502]
 
 
+def test_the_language_model_reads_every_learning_document(spark):
+    texts = spark.createDataFrame([(i, b"a b " * (i % 5)) for i in range(3000)], "doc_id long, text binary")
+    tokens = sum(2 * (i % 5) + 1 for i in range(3000))
+    model = language_model.RecurrentModel(np.array([0.4, 0.3, 0.2, 0.1]))
+    assert language_model.train_model(model, {b"a": 0, b"b": 1, b"": 2}, texts, tokens) == tokens
+
+
 def test_repeats_with_changes_copies_and_missing_ids(spark):
     passage = made_up(10, 70)
     changed = [*passage[:30], "new", *passage[31:]]
