@@ -202,6 +202,18 @@ def test_repeat_of_lines_that_occur_first_elsewhere(spark):
     assert [(r["doc_id"], r["other_id"], r["start_word"], r["end_word"], r["other_start"]) for r in found] == [(3, 2, 0, 60, 60)]
 
 
+def test_texts_are_linked_also_where_their_words_occur_first_elsewhere(spark):
+    lines = [made_up(i, 12) for i in range(160, 166)]
+    alone = [made_up(170 + i, 40) + line + made_up(180 + i, 40) for i, line in enumerate(lines)]
+    changed = [sum(([*line, f"{name}{i}"] for i, line in enumerate(lines)), []) for name in ("one", "two")]
+    # A passage of 52 words, of which the last 46 occur first in another text.
+    passage = made_up(190, 52)
+    texts = [*alone, *changed, passage[6:] + made_up(191, 40), made_up(192, 40) + passage, passage]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = passages.find_repeats(rows).collect()
+    assert sorted((r["doc_id"], r["other_id"], r["start_word"], r["end_word"]) for r in found) == [(7, 6, 0, 77), (10, 9, 0, 52)]
+
+
 def test_repeats_around_other_text_are_found_apart(spark):
     header, footer = made_up(130, 60), made_up(131, 60)
     rows = [(i, " ".join(header + made_up(140 + i, 150) + footer)) for i in (1, 2)]
