@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import ingest as ing
 from ledgerflow.plans import acquire, clean, convert
@@ -140,6 +141,17 @@ def test_merge_batch_is_idempotent_and_order_free(spark):
     ]
 
 
+def test_merging_a_short_batch_does_not_shuffle_the_stored_facts(spark, tmp_path):
+    rows = spark.range(2000).select(
+        F.format_string("/converted/2016-01-01/2015-01-01%d.xml.csv", F.col("id") % 100).alias("file"), F.col("id").alias("line"),
+        *(F.lit("x").alias(c) for c in ("name", "context_ref", "unit_ref", "start", "end_instant", "value")))
+    ing.upsert_current_facts(rows).write.parquet(str(tmp_path / "stored"))
+    batch = rows.where("line % 100 = 7").withColumn("file", F.replace("file", F.lit("2016-01-01"), F.lit("2016-02-01")))
+    merged = ing.merge_batch(spark.read.parquet(str(tmp_path / "stored")), batch)
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert {r["change"]: r["count"] for r in merged.groupBy("change").count().collect()} == {"kept": 1980, "replaced": 20}
+
+
 def test_relink_job_writes_documents_and_lists(spark, tmp_path):
     ts = dt.datetime(2016, 4, 1)
     docs = docs_frame(spark, [
