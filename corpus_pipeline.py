@@ -14,29 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontamination, near_duplicates, packing, pii, quality
-from ledgerflow.llm.rows import by_row, number_rows
+from ledgerflow.llm.rows import by_row, choose_rows, number_rows
 from ledgerflow.tables import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a rejected host."""
     rows = number_rows(docs)
-    kept = quality.judge_documents(by_row(rows)).filter("kept").select(F.col("doc_id").alias("row"))
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    return choose_rows(rows, quality.judge_documents(by_row(rows)).filter("kept"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the first in the table."""
     rows = number_rows(docs)
-    first = near_duplicates.group_documents(by_row(rows)).filter("doc_id = component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(first, "row", "left_semi").select("document.*")
+    return choose_rows(rows, near_duplicates.group_documents(by_row(rows)).filter("doc_id = component_id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
     rows = number_rows(docs)
     leaks = decontamination.find_leaks(by_row(rows), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
+    return choose_rows(rows, leaks, "left_anti")
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

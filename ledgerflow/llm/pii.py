@@ -159,6 +159,8 @@ def redact(documents: DataFrame) -> DataFrame:
     spans = find_spans(by_row(rows)).filter("kind IS NOT NULL").select("doc_id", "kind", "start", "end")
     apart = spans.withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(order), F.lit(0)))).filter("start < end")
     lists = apart.groupBy(F.col("doc_id").alias("row")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
+    # Written first, so that Spark knows how few spans there are and doesn't shuffle whole texts.
+    lists = materialize(lists, "span-lists")
     text = F.col("document.text")
     def part(span: Column, i: Column) -> Column:
         begin = F.coalesce(F.get("spans", i - 1)["end"], F.lit(0))

@@ -19,3 +19,13 @@ def number_rows(documents: DataFrame) -> DataFrame:
 def by_row(rows: DataFrame) -> DataFrame:
     """The documents with their row number as ``doc_id``."""
     return rows.select(F.col("document").withField("doc_id", F.col("row")).alias("document")).select("document.*")
+
+
+def choose_rows(rows: DataFrame, numbers: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose row number is among the ``doc_id`` of ``numbers``, or with ``left_anti`` all others.
+
+    The numbers are written first. Spark then knows their size and, unless they are very many, sends them
+    to the documents instead of shuffling whole texts.
+    """
+    chosen = materialize(numbers.select(F.col("doc_id").alias("row")).distinct(), "chosen-rows")
+    return rows.join(chosen, "row", how).select("document.*")

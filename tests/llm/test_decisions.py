@@ -84,6 +84,14 @@ def test_stages_decide_by_row(spark):
     assert corpus_pipeline.keep_distinct(spark, docs.limit(0), "").isEmpty()
 
 
+def test_stages_do_not_shuffle_texts_to_choose_documents(spark):
+    docs = spark.createDataFrame([(i, " ".join(made_up(i, 120)), "h", "en") for i in range(20)], DOCUMENTS)
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_distinct):
+        chosen = stage(spark, docs, "")
+        assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
+        assert chosen.count() == 20
+
+
 def test_the_model_learns_word_order_from_all_tasks(spark):
     # Made-up texts: words follow each other in a fixed order, from any start, so frequencies alone tell nothing.
     words = [f"w{i}" for i in range(20)]
